@@ -1,0 +1,20 @@
+"""Join helpers that broadcast a side only after checking its size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side, in rows, that is shipped whole to every executor. Manifests and
+# rule tables sit far below it; anything larger is joined by shuffle.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+
+    The count runs the (small) side once. Above the limit the side is returned
+    unmarked and Spark joins by shuffle, with adaptive execution free to pick a
+    strategy from the runtime sizes.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
