@@ -101,7 +101,12 @@ def duplicate_patterns(ledger: DataFrame, window_days: int = DUPLICATE_WINDOW_DA
     ``window_days`` apart exactly when it has more payments than distinct
     dates (a shared day) or two neighbouring distinct dates that close.
     """
-    groups = duplicate_groups(ledger)
+    return duplicate_patterns_from_groups(duplicate_groups(ledger), window_days, high_count)
+
+
+def duplicate_patterns_from_groups(groups: DataFrame, window_days: int = DUPLICATE_WINDOW_DAYS,
+                                   high_count: int = DUPLICATE_HIGH_COUNT) -> DataFrame:
+    """Flag groups from their (payments, sorted distinct dates) state."""
     flagged = (F.col("payments") > F.size("dates")) | _adjacent_within(F.col("dates"), window_days)
     severity = F.when(F.col("payments") >= high_count, F.lit("high")).otherwise(F.lit("medium"))
     details = F.concat(F.lit("£"), whole_pounds(F.col("amount")), F.lit(" paid "),

@@ -39,6 +39,16 @@ def ledger_of(spark: SparkSession, source_dir: str) -> DataFrame:
     return st.standardise(source(spark, source_dir))
 
 
+def staged_ledger(spark: SparkSession, source_dir: str, job: str) -> DataFrame:
+    """The ledger written once as Parquet in a fresh run folder, read back.
+
+    Jobs that pass over the ledger several times (detectors, quantiles,
+    profiles) read this columnar table instead of re-parsing the feed lines
+    on every pass; each pass then reads only the columns it needs.
+    """
+    return materialise(ledger_of(spark, source_dir), f"{new_run_dir(spark, job)}/ledger")
+
+
 def rules_of(spark: SparkSession, source_dir: str) -> RuleSet:
     return RuleSet.from_dir(spark, source_dir)
 
@@ -60,7 +70,7 @@ def classified_of(spark: SparkSession, source_dir: str, exact_tier: bool = True)
 
 def anomalies_of(spark: SparkSession, source_dir: str) -> DataFrame:
     rules = rules_of(spark, source_dir)
-    return an.anomaly_feed(ledger_of(spark, source_dir), rules.payment_limits)
+    return an.anomaly_feed(staged_ledger(spark, source_dir, "anomalies"), rules.payment_limits)
 
 
 # -- ingest --------------------------------------------------------------------
@@ -260,7 +270,7 @@ def anomaly_type_severity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def threshold_calibration(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each department's 95th-percentile payment (nearest rank) and its sample."""
-    ledger = ledger_of(spark, source_dir)
+    ledger = staged_ledger(spark, source_dir, "calibration")
     q = exact_quantiles(ledger, ["department"], "amount", {"limit": 0.95}, median=False)
     span = ledger.groupBy("department").agg(F.min("date").alias("first_date"),
                                             F.max("date").alias("last_date"))
@@ -284,8 +294,8 @@ def high_payment_rate_by_month(spark: SparkSession, source_dir: str) -> DataFram
 def threshold_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stored limits against limits recalibrated from the ledger, with the flags of each."""
     rules = rules_of(spark, source_dir)
-    ledger = ledger_of(spark, source_dir)
-    calib = threshold_calibration(spark, source_dir).select(
+    ledger = staged_ledger(spark, source_dir, "calibration")
+    calib = exact_quantiles(ledger, ["department"], "amount", {"limit": 0.95}, median=False).select(
         "department", F.col("limit").alias("recalibrated_limit"))
     limits = F.broadcast(rules.payment_limits.select(
         "department", F.col("high_payment_limit").alias("current_limit")))
@@ -304,11 +314,11 @@ def threshold_drift(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- quality -------------------------------------------------------------------
 
 def quality_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
-    return qa.quality_metrics(ledger_of(spark, source_dir))
+    return qa.quality_metrics(staged_ledger(spark, source_dir, "quality"))
 
 
 def quality_findings(spark: SparkSession, source_dir: str) -> DataFrame:
-    return qa.quality_findings(ledger_of(spark, source_dir))
+    return qa.quality_findings(staged_ledger(spark, source_dir, "quality"))
 
 
 def null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -332,7 +342,7 @@ def description_quality(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def amount_statistics(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sm.amount_statistics(ledger_of(spark, source_dir))
+    return sm.amount_statistics(staged_ledger(spark, source_dir, "amounts"))
 
 
 def supplier_cardinality(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -350,17 +360,17 @@ def ledger_overview_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quality_by_department(spark: SparkSession, source_dir: str) -> DataFrame:
-    return qa.quality_by_department(ledger_of(spark, source_dir))
+    return qa.quality_by_department(staged_ledger(spark, source_dir, "quality"))
 
 
 # -- summaries -----------------------------------------------------------------
 
 def overview(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sm.overview(ledger_of(spark, source_dir))
+    return sm.overview(staged_ledger(spark, source_dir, "amounts"))
 
 
 def amount_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sm.amount_distribution(ledger_of(spark, source_dir))
+    return sm.amount_distribution(staged_ledger(spark, source_dir, "amounts"))
 
 
 def top_departments(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -102,6 +102,22 @@ def loaded_files(files: DataFrame, layouts=DEFAULT_LAYOUTS) -> DataFrame:
     )
 
 
+def loadable_files(files: DataFrame, layouts=DEFAULT_LAYOUTS) -> DataFrame:
+    """Files that pass routing and the header contract, whether or not superseded.
+
+    Incremental loads standardise every delivery as it lands and decide which
+    version of a path is current when the ledger is read.
+    """
+    known = [lay.department for lay in layouts]
+    folder = parent_folder(F.col("path"))
+    absent = F.filter(_layout_map(layouts)[folder], lambda h: ~F.array_contains(F.col("header"), h))
+    return (
+        files.withColumn("department", folder)
+        .where(F.col("department").isin(known) & (F.size(absent) == 0))
+        .select("file_id", "department", "file_name")
+    )
+
+
 def header_contract_check(files: DataFrame, layouts=DEFAULT_LAYOUTS) -> DataFrame:
     """One row per current file in a known folder and per layout header it lacks."""
     status = file_status(files, layouts)
