@@ -233,3 +233,47 @@ def shadowed_keywords(keyword_rules: DataFrame) -> DataFrame:
         (F.col("winning_category") != F.col("category"))
         & (pmap[F.col("winning_category")] < F.col("own_priority"))
     ).select("category", "keyword", "winning_category")
+
+
+SUPPLIER_HISTORY_SHARE = 0.6
+
+
+def supplier_based_classification(ledger: DataFrame, keyword_rules: DataFrame,
+                                  min_share: float = SUPPLIER_HISTORY_SHARE) -> DataFrame:
+    """Categories from the supplier for payments whose texts match no keyword.
+
+    Two signals, in order: a keyword inside the supplier's name
+    ('supplier_name'), else the category that the supplier's other payments in
+    the same department get from their texts, when it holds at least
+    ``min_share`` of them ('supplier_history'). Payments neither settles stay
+    out of the result. The history is one aggregate per (department,
+    supplier, category), so a dominant supplier costs one row per category.
+    """
+    rules = KeywordRules.from_table(keyword_rules)
+    base = (
+        ledger.withColumn("_ld", F.lower("description")).withColumn("_le", F.lower("expense_type"))
+        .withColumn("_lsup", F.lower("supplier"))
+    )
+    text_cat = F.coalesce(keyword_category(F.col("description"), rules, F.col("_ld")),
+                          keyword_category(F.col("expense_type"), rules, F.col("_le")))
+    name_cat = keyword_category(F.col("supplier"), rules, F.col("_lsup"))
+    scored = base.select("file_id", "line_no", "department", "supplier",
+                         text_cat.alias("text_category"), name_cat.alias("name_category"))
+    history = (
+        scored.where(F.col("text_category").isNotNull())
+        .groupBy("department", "supplier", "text_category").agg(F.count(F.lit(1)).alias("_n"))
+        .groupBy("department", "supplier")
+        .agg(F.max_by("text_category", F.struct("_n", F.col("text_category"))).alias("history_category"),
+             (F.max("_n") / F.sum("_n")).alias("history_share"))
+        .where(F.col("history_share") >= min_share)
+    )
+    silent = scored.where(F.col("text_category").isNull())
+    joined = silent.join(history, ["department", "supplier"], "left")
+    category = F.coalesce(F.col("name_category"), F.col("history_category"))
+    method = (F.when(F.col("name_category").isNotNull(), F.lit("supplier_name"))
+              .when(F.col("history_category").isNotNull(), F.lit("supplier_history")))
+    return joined.where(category.isNotNull()).select(
+        "file_id", "line_no", "department", "supplier", category.alias("category"),
+        method.alias("method"),
+        F.when(F.col("name_category").isNull(), F.col("history_share")).alias("history_share"),
+    )

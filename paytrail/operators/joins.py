@@ -7,14 +7,19 @@ from pyspark.sql import functions as F
 
 # Largest side, in rows, that is shipped whole to every executor. Manifests and
 # rule tables sit far below it; anything larger is joined by shuffle.
-BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_ROW_LIMIT = 200_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+    """A broadcast copy of ``df`` when it has at most ``max_rows`` rows, else ``df`` itself.
 
-    The count runs the (small) side once. Above the limit the side is returned
-    unmarked and Spark joins by shuffle, with adaptive execution free to pick a
-    strategy from the runtime sizes.
+    The side is read once, up to one row past the limit. When it fits, those
+    rows become a local table marked for broadcast, so the join needs no
+    further job to compute the side again; when it does not, the original
+    DataFrame is returned unmarked and Spark joins by shuffle, with adaptive
+    execution free to pick a strategy from the runtime sizes.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        return df
+    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paytrail.operators import anomalies as an
+from paytrail.operators import approx, model_tier, trends
 from paytrail.operators import classify as cl
 from paytrail.operators import quality as qa
 from paytrail.operators import standardise as st
@@ -423,3 +424,57 @@ def top_suppliers_per_department(spark: SparkSession, source_dir: str) -> DataFr
 
 def top_suppliers_per_category(spark: SparkSession, source_dir: str) -> DataFrame:
     return sm.top_suppliers_per_category(classified_of(spark, source_dir))
+
+
+# -- estimates for very large ledgers ---------------------------------------------
+
+def approx_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per department, amount quartiles and 95th percentile from one bounded-error pass."""
+    q = approx.approx_quantiles(ledger_of(spark, source_dir), ["department"], "amount",
+                                {"q25": 0.25, "q50": 0.5, "q75": 0.75, "q95": 0.95})
+    return q.select("department", "n", *[F.col(c).cast("decimal(18,2)").alias(c)
+                                         for c in ("q25", "q50", "q75", "q95")])
+
+
+def approx_threshold_calibration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per department, an estimated 95th-percentile limit from one bounded-error pass."""
+    q = approx.approx_quantiles(ledger_of(spark, source_dir), ["department"], "amount",
+                                {"limit": 0.95})
+    return q.select("department", F.col("limit").cast("decimal(18,2)").alias("limit"),
+                    F.col("n").alias("sample_rows"))
+
+
+def approx_supplier_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct suppliers per department and month, with exact row counts."""
+    d = approx.approx_distinct(ledger_of(spark, source_dir), ["department", "month"], "supplier")
+    return d.select("department", "month", F.col("approx_distinct").alias("approx_suppliers"),
+                    F.col("rows").alias("transactions"))
+
+
+def approx_top_suppliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Suppliers with more than 1% of their department's payments, from Misra-Gries summaries."""
+    return approx.approx_top_suppliers(ledger_of(spark, source_dir))
+
+
+# -- beyond the rules -----------------------------------------------------------------
+
+def uncategorised_model_tier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A text classifier trained on rule-classified payments, scoring every payment.
+
+    The fitted model is saved in the run folder for reuse.
+    """
+    folder = new_run_dir(spark, "model_tier")
+    rules = rules_of(spark, source_dir)
+    classified = materialise(
+        cl.classify(ledger_of(spark, source_dir), rules.keyword_rules, rules.expense_type_rules),
+        f"{folder}/classified")
+    return model_tier.model_tier(classified, f"{folder}/model")
+
+
+def temporal_trend_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trends.temporal_trend_anomalies(ledger_of(spark, source_dir))
+
+
+def supplier_based_classification(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cl.supplier_based_classification(ledger_of(spark, source_dir),
+                                            read_table(spark, source_dir, "keyword_rules"))
