@@ -52,3 +52,14 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def sf0001() -> str:
     return f"{tables_root()}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    """The small table copy with nulls, repeated rows and repeated keys, beside the sf folders."""
+    import os
+
+    folder = os.path.join(tables_root(), "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd table folder")
+    return folder
