@@ -22,19 +22,21 @@ TOP_N = 5
 _K = "_one"
 
 
-def ledger_totals(ledger: DataFrame) -> DataFrame:
-    """One row: all rows (``_all_rows``) and net spend (``_all_spend``)."""
-    return ledger.agg(
-        F.count(F.lit(1)).alias("_all_rows"),
-        F.coalesce(F.sum("amount"), F.lit(0)).cast(MONEY).alias("_all_spend"),
-    )
-
-
 def _with_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
     return df.withColumn(_K, F.lit(0)).join(
         F.broadcast(totals.withColumn(_K, F.lit(0))), _K).drop(_K)
 
 
+def totals_of(agg: DataFrame, rows: str = "transactions", spend: str = "spend") -> DataFrame:
+    """Whole-ledger totals summed from a grouped aggregate (one row).
+
+    Summing the groups instead of re-reading the ledger lets Spark reuse the
+    aggregate's shuffle for both the groups and their totals.
+    """
+    return agg.agg(F.coalesce(F.sum(rows), F.lit(0)).cast("long").alias("_all_rows"),
+                   F.coalesce(F.sum(spend), F.lit(0)).cast(MONEY).alias("_all_spend"))
+
+
 def _shares() -> list[Column]:
     return [
         pct_or_zero(F.col("spend"), F.col("_all_spend")).alias("pct_of_total_spend"),
@@ -58,7 +60,7 @@ def top_by_spend(ledger: DataFrame, key: str, n: int = TOP_N,
     order = [F.desc("spend"), F.asc(key)]
     top = agg.orderBy(*order).limit(n)
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
-    out = _with_totals(ranked, ledger_totals(ledger))
+    out = _with_totals(ranked, totals_of(agg))
     return out.select("rank", key, "transactions", "spend", *(extra_names or []), *_shares())
 
 
@@ -92,9 +94,10 @@ def top_per_group(df: DataFrame, group: str, key: str, n: int = TOP_N) -> DataFr
 
 
 def top_suppliers_per_department(ledger: DataFrame, n: int = TOP_N) -> DataFrame:
-    top = top_per_group(ledger, "department", "supplier", n)
-    dept = spend_by(ledger, ["department"]).select(
-        "department", F.col("spend").alias("_dept_spend"))
+    agg = spend_by(ledger, ["department", "supplier"])
+    w = Window.partitionBy("department").orderBy(F.desc("spend"), F.asc("supplier"))
+    top = agg.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
+    dept = agg.groupBy("department").agg(F.sum("spend").cast(MONEY).alias("_dept_spend"))
     return top.join(dept, "department").select(
         "department", "rank", "supplier", "transactions", "spend",
         pct_or_zero(F.col("spend"), F.col("_dept_spend")).alias("pct_of_department_spend"))
@@ -108,7 +111,7 @@ def top_suppliers_per_category(classified: DataFrame, n: int = TOP_N) -> DataFra
 def monthly_trends(ledger: DataFrame) -> DataFrame:
     """Rows, net spend and shares per month present, in time order."""
     agg = spend_by(ledger, ["month"]).withColumnRenamed("month", "period")
-    return _with_totals(agg, ledger_totals(ledger)).select(
+    return _with_totals(agg, totals_of(agg)).select(
         "period", "transactions", "spend", *_shares()).orderBy("period")
 
 
@@ -208,7 +211,7 @@ def tier_coverage(classified: DataFrame) -> DataFrame:
     spark = classified.sparkSession
     tiers = spark.range(4).select(F.col("id").cast("int").alias("tier"))
     counts = classified.groupBy("tier").agg(F.count(F.lit(1)).alias("rows"))
-    n_all = classified.agg(F.count(F.lit(1)).alias("_n"))
+    n_all = counts.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("_n"))
     filled = (
         tiers.join(counts, "tier", "left")
         .withColumn("rows", F.coalesce("rows", F.lit(0)).cast("long"))
@@ -228,7 +231,7 @@ def tier_coverage(classified: DataFrame) -> DataFrame:
 
 def category_distribution(classified: DataFrame) -> DataFrame:
     counts = classified.groupBy("category").agg(F.count(F.lit(1)).alias("rows"))
-    out = _with_totals(counts, ledger_totals(classified))
+    out = _with_totals(counts, counts.agg(F.sum("rows").alias("_all_rows")))
     return out.select("category", "rows", pct_or_zero(F.col("rows"), F.col("_all_rows")).alias("pct")) \
         .orderBy(F.desc("rows"), "category")
 
@@ -236,7 +239,7 @@ def category_distribution(classified: DataFrame) -> DataFrame:
 def category_spend(classified: DataFrame) -> DataFrame:
     """Payments, net spend and share of all spend per category, by spend descending."""
     agg = spend_by(classified, ["category"])
-    out = _with_totals(agg, ledger_totals(classified))
+    out = _with_totals(agg, totals_of(agg))
     return out.select(
         "category", "transactions", F.col("spend").alias("total_spend"),
         pct_or_zero(F.col("spend"), F.col("_all_spend")).alias("pct_of_spend"),
