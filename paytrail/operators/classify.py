@@ -92,15 +92,22 @@ def literal_pattern(words) -> str:
     return "|".join("".join(ch if ch.isalnum() else "\\" + ch for ch in w) for w in words)
 
 
-def _contains_any(lowered: Column, words) -> Column:
-    """True when the lower-cased text contains any of ``words`` (already lower case).
+# Categories with up to this many keywords are tested with plain substring
+# searches (the fastest test); larger ones with one regular expression, which
+# keeps the generated code small.
+SUBSTRING_TESTS_MAX = 48
 
-    One regular expression per category keeps the generated code small however
-    many keywords a category has.
-    """
+
+def _contains_any(lowered: Column, words) -> Column:
+    """True when the lower-cased text contains any of ``words`` (already lower case)."""
     if not words:
         return F.lit(False)
-    return lowered.rlike(literal_pattern(words))
+    if len(words) > SUBSTRING_TESTS_MAX:
+        return lowered.rlike(literal_pattern(words))
+    cond = lowered.contains(words[0])
+    for w in words[1:]:
+        cond = cond | lowered.contains(w)
+    return cond
 
 
 def keyword_category(text: Column, rules: KeywordRules, lowered: Column | None = None) -> Column:
@@ -121,6 +128,14 @@ def keyword_category(text: Column, rules: KeywordRules, lowered: Column | None =
     return F.when((text.isNull()) | (text == ""), F.lit(None).cast("string")).otherwise(expr)
 
 
+def _any_keyword(text: Column, lowered: Column, rules: KeywordRules) -> Column:
+    """True when ``text`` contains any keyword of any category: one regex, for filters."""
+    words = sorted({w for _, ws in rules.groups for w in ws})
+    if not words:
+        return F.lit(False)
+    return text.isNotNull() & (text != "") & lowered.rlike(literal_pattern(words))
+
+
 def matched_keyword(text: Column, category: Column, rules: KeywordRules) -> Column:
     """One keyword of ``category`` that occurs in ``text`` (lower-cased), or null."""
     by_category: dict = {}
@@ -190,9 +205,9 @@ def description_keyword_tier(ledger: DataFrame, keyword_rules: DataFrame) -> Dat
     rules = KeywordRules.from_table(keyword_rules)
     found = (
         ledger.select("file_id", "line_no", "description", F.lower("description").alias("_ld"))
+        .where(_any_keyword(F.col("description"), F.col("_ld"), rules))
         .select("file_id", "line_no", "description",
                 keyword_category(F.col("description"), rules, F.col("_ld")).alias("category"))
-        .where(F.col("category").isNotNull())
     )
     return found.select(
         "file_id", "line_no", "category",
@@ -204,9 +219,9 @@ def expense_type_keyword_tier(ledger: DataFrame, keyword_rules: DataFrame) -> Da
     rules = KeywordRules.from_table(keyword_rules)
     return (
         ledger.select("file_id", "line_no", "expense_type", F.lower("expense_type").alias("_le"))
+        .where(_any_keyword(F.col("expense_type"), F.col("_le"), rules))
         .select("file_id", "line_no",
                 keyword_category(F.col("expense_type"), rules, F.col("_le")).alias("category"))
-        .where(F.col("category").isNotNull())
     )
 
 
