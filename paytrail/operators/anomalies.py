@@ -166,11 +166,14 @@ def supplier_totals(ledger: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("transactions"),
         F.sum("amount").cast(MONEY).alias("spend"),
     )
-    per_department = per_supplier.groupBy("department").agg(
-        F.sum("transactions").alias("dept_transactions"),
-        F.sum("spend").cast(MONEY).alias("dept_spend"),
+    # Department totals are window sums over the supplier aggregate, so the
+    # ledger is aggregated once; the window is keyed by department.
+    dept = Window.partitionBy("department")
+    return per_supplier.select(
+        "*",
+        F.sum("transactions").over(dept).alias("dept_transactions"),
+        F.sum("spend").over(dept).cast(MONEY).alias("dept_spend"),
     )
-    return per_supplier.join(per_department, "department")
 
 
 def _share_details(ratio: Column, what: str, limit: float) -> Column:

@@ -22,19 +22,19 @@ TOP_N = 5
 _K = "_one"
 
 
-def _with_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
-    return df.withColumn(_K, F.lit(0)).join(
-        F.broadcast(totals.withColumn(_K, F.lit(0))), _K).drop(_K)
+def _with_totals(agg: DataFrame, rows: str = "transactions", spend: str | None = "spend") -> DataFrame:
+    """Add whole-ledger totals (``_all_rows``, ``_all_spend``) to every row of a grouped aggregate.
 
-
-def totals_of(agg: DataFrame, rows: str = "transactions", spend: str = "spend") -> DataFrame:
-    """Whole-ledger totals summed from a grouped aggregate (one row).
-
-    Summing the groups instead of re-reading the ledger lets Spark reuse the
-    aggregate's shuffle for both the groups and their totals.
+    The totals are window sums over the aggregate itself (one row per group),
+    so the ledger is read once; the aggregate is small (bounded by the number
+    of groups), which makes a single window partition cheap.
     """
-    return agg.agg(F.coalesce(F.sum(rows), F.lit(0)).cast("long").alias("_all_rows"),
-                   F.coalesce(F.sum(spend), F.lit(0)).cast(MONEY).alias("_all_spend"))
+    whole = Window.partitionBy()
+    out = agg.withColumn("_all_rows", F.coalesce(F.sum(rows).over(whole), F.lit(0)).cast("long"))
+    if spend is not None:
+        out = out.withColumn("_all_spend",
+                             F.coalesce(F.sum(spend).over(whole), F.lit(0)).cast(MONEY))
+    return out
 
 
 def _shares() -> list[Column]:
@@ -56,11 +56,9 @@ def spend_by(ledger: DataFrame, keys: list[str], extra: list[Column] | None = No
 def top_by_spend(ledger: DataFrame, key: str, n: int = TOP_N,
                  extra: list[Column] | None = None, extra_names: list[str] | None = None) -> DataFrame:
     """The first ``n`` values of ``key`` by net spend (ties by key), ranked 1..n, with shares."""
-    agg = spend_by(ledger, [key], extra)
     order = [F.desc("spend"), F.asc(key)]
-    top = agg.orderBy(*order).limit(n)
-    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
-    out = _with_totals(ranked, totals_of(agg))
+    top = _with_totals(spend_by(ledger, [key], extra)).orderBy(*order).limit(n)
+    out = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
     return out.select("rank", key, "transactions", "spend", *(extra_names or []), *_shares())
 
 
@@ -80,10 +78,10 @@ def top_suppliers(ledger: DataFrame, n: int = TOP_N) -> DataFrame:
 
 def largest_supplier_share(ledger: DataFrame) -> DataFrame:
     """The rank-1 supplier and its share of all spend; null and 0.0 on an empty ledger."""
-    top = top_suppliers(ledger, 1).select("supplier", "pct_of_total_spend")
-    one = ledger.agg(F.count(F.lit(1)).alias("_n")).withColumn(_K, F.lit(0))
-    return one.join(top.withColumn(_K, F.lit(0)), _K, "left").select(
-        "supplier", F.coalesce("pct_of_total_spend", F.lit(0.0)).alias("pct_of_total_spend"))
+    top = top_suppliers(ledger, 1)
+    # A global aggregate over the (at most one) top row always yields one row.
+    return top.agg(F.max("supplier").alias("supplier"),
+                   F.coalesce(F.max("pct_of_total_spend"), F.lit(0.0)).alias("pct_of_total_spend"))
 
 
 def top_per_group(df: DataFrame, group: str, key: str, n: int = TOP_N) -> DataFrame:
@@ -96,9 +94,10 @@ def top_per_group(df: DataFrame, group: str, key: str, n: int = TOP_N) -> DataFr
 def top_suppliers_per_department(ledger: DataFrame, n: int = TOP_N) -> DataFrame:
     agg = spend_by(ledger, ["department", "supplier"])
     w = Window.partitionBy("department").orderBy(F.desc("spend"), F.asc("supplier"))
-    top = agg.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
-    dept = agg.groupBy("department").agg(F.sum("spend").cast(MONEY).alias("_dept_spend"))
-    return top.join(dept, "department").select(
+    dept_spend = F.sum("spend").over(Window.partitionBy("department")).cast(MONEY)
+    top = agg.withColumn("_dept_spend", dept_spend).withColumn(
+        "rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
+    return top.select(
         "department", "rank", "supplier", "transactions", "spend",
         pct_or_zero(F.col("spend"), F.col("_dept_spend")).alias("pct_of_department_spend"))
 
@@ -111,7 +110,7 @@ def top_suppliers_per_category(classified: DataFrame, n: int = TOP_N) -> DataFra
 def monthly_trends(ledger: DataFrame) -> DataFrame:
     """Rows, net spend and shares per month present, in time order."""
     agg = spend_by(ledger, ["month"]).withColumnRenamed("month", "period")
-    return _with_totals(agg, totals_of(agg)).select(
+    return _with_totals(agg).select(
         "period", "transactions", "spend", *_shares()).orderBy("period")
 
 
@@ -198,8 +197,8 @@ def department_profiles(classified: DataFrame) -> DataFrame:
 def monthly_department_category_spend(classified: DataFrame) -> DataFrame:
     """Net spend and rows per (department, month, category), with share of the department-month."""
     agg = spend_by(classified, ["department", "month", "category"])
-    dm = agg.groupBy("department", "month").agg(F.sum("spend").cast(MONEY).alias("_dm_spend"))
-    return agg.join(dm, ["department", "month"]).select(
+    dm = F.sum("spend").over(Window.partitionBy("department", "month")).cast(MONEY)
+    return agg.withColumn("_dm_spend", dm).select(
         "department", "month", "category", "transactions", "spend",
         (share(F.col("spend"), F.col("_dm_spend")) * F.lit(100.0)).alias("pct_of_department_month"))
 
@@ -231,15 +230,14 @@ def tier_coverage(classified: DataFrame) -> DataFrame:
 
 def category_distribution(classified: DataFrame) -> DataFrame:
     counts = classified.groupBy("category").agg(F.count(F.lit(1)).alias("rows"))
-    out = _with_totals(counts, counts.agg(F.sum("rows").alias("_all_rows")))
+    out = _with_totals(counts, rows="rows", spend=None)
     return out.select("category", "rows", pct_or_zero(F.col("rows"), F.col("_all_rows")).alias("pct")) \
         .orderBy(F.desc("rows"), "category")
 
 
 def category_spend(classified: DataFrame) -> DataFrame:
     """Payments, net spend and share of all spend per category, by spend descending."""
-    agg = spend_by(classified, ["category"])
-    out = _with_totals(agg, totals_of(agg))
+    out = _with_totals(spend_by(classified, ["category"]))
     return out.select(
         "category", "transactions", F.col("spend").alias("total_spend"),
         pct_or_zero(F.col("spend"), F.col("_all_spend")).alias("pct_of_spend"),
