@@ -140,7 +140,8 @@ def matched_keyword(text: Column, category: Column, rules: KeywordRules) -> Colu
     """One keyword of ``category`` that occurs in ``text`` (lower-cased), or null."""
     by_category: dict = {}
     for cat, words in rules.groups:
-        by_category.setdefault(cat, []).extend(w for w in words if w not in by_category.get(cat, []))
+        known = by_category.setdefault(cat, [])
+        known.extend(w for w in words if w not in known)
     if not by_category:
         return F.lit(None).cast("string")
     lookup = F.create_map(*[x for cat, words in by_category.items()

@@ -22,7 +22,7 @@ def _strip_comments(text: str) -> str:
     return "\n".join(line for line in text.splitlines() if not line.lstrip().startswith("--"))
 
 
-def reference_sql(name: str) -> str:
+def statement(name: str) -> str:
     """The complete DuckDB statement for query ``name``."""
     text = (SQL_DIR / f"{name}.sql").read_text()
     first, _, body = text.partition("\n")
@@ -37,7 +37,7 @@ def reference_sql(name: str) -> str:
     return f"WITH {ctes}\n{body}"
 
 
-def reference_sql_texts() -> dict[str, str]:
+def statements() -> dict[str, str]:
     """Every query with a statement, by name."""
     names = sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem not in _LAYERS)
-    return {name: reference_sql(name) for name in names}
+    return {name: statement(name) for name in names}
