@@ -116,48 +116,64 @@ def duplicate_patterns_from_groups(groups: DataFrame, window_days: int = DUPLICA
         *_anomaly("duplicate_pattern", severity, details, F.col("amount"), F.col("payments")))
 
 
-def duplicate_payment_pairs(ledger: DataFrame, window_days: int = DUPLICATE_WINDOW_DAYS) -> DataFrame:
+LINE_BLOCK = 4096
+
+
+def duplicate_payment_pairs(ledger: DataFrame, window_days: int = DUPLICATE_WINDOW_DAYS,
+                            block: int = LINE_BLOCK) -> DataFrame:
     """Adjacent payments of one (department, supplier, amount) at most ``window_days`` apart.
 
-    Rows are ordered by date, file_id, line_no within the group. The order is
-    split at day boundaries so no task ever holds a whole hot group:
+    Rows are ordered by date, file_id, line_no within the group. That order is
+    cut into three levels so no window partition grows with the data, even
+    for a group holding a third of all payments:
+
+    * segments: (group, date, file_id, block of ``block`` line numbers); pairs
+      inside a segment come from ``lag`` ordered by line_no;
+    * segments of one (group, date), ordered by (file_id, block): each
+      segment's first row pairs with the previous segment's last row (gap 0);
+    * days of one group, ordered by date: each day's first row pairs with the
+      previous day's last row when they are at most ``window_days`` apart.
 
-    * pairs inside one day come from ``lag`` over (group, date), ordered by
-      file_id, line_no;
-    * each day's first payment pairs with the previous day's last payment,
-      found with ``lag`` over one row per (group, date).
+    Each level's windows hold at most ``block`` rows, the segments of one
+    day, or one row per calendar day.
     """
     keys = ["department", "supplier", "amount"]
-    rows = ledger.select(*keys, "date", "file_id", "line_no")
-    same_day = Window.partitionBy(*keys, "date").orderBy("file_id", "line_no")
-    within_day = (
-        rows.withColumn("_prev", F.lag(F.struct("file_id", "line_no")).over(same_day))
+    rows = ledger.select(*keys, "date", "file_id", "line_no").withColumn(
+        "_blk", F.floor(F.col("line_no") / F.lit(block)))
+
+    def pair(first: Column, second: Column, gap: Column) -> list[Column]:
+        return [*[F.col(k) for k in keys],
+                first["file_id"].alias("first_file_id"), first["line_no"].alias("first_line_no"),
+                second["file_id"].alias("second_file_id"), second["line_no"].alias("second_line_no"),
+                gap.cast("int").alias("gap_days")]
+
+    row_key = F.struct("file_id", "line_no")
+    in_segment = Window.partitionBy(*keys, "date", "file_id", "_blk").orderBy("line_no")
+    within_segment = (
+        rows.withColumn("_prev", F.lag(row_key).over(in_segment))
         .where(F.col("_prev").isNotNull())
-        .select(*keys,
-                F.col("_prev.file_id").alias("first_file_id"),
-                F.col("_prev.line_no").alias("first_line_no"),
-                F.col("file_id").alias("second_file_id"),
-                F.col("line_no").alias("second_line_no"),
-                F.lit(0).alias("gap_days"))
+        .select(*pair(F.col("_prev"), row_key, F.lit(0)))
     )
-    days = rows.groupBy(*keys, "date").agg(
-        F.min(F.struct("file_id", "line_no")).alias("first_row"),
-        F.max(F.struct("file_id", "line_no")).alias("last_row"),
+
+    segments = rows.groupBy(*keys, "date", "file_id", "_blk").agg(
+        F.min(row_key).alias("_first"), F.max(row_key).alias("_last"))
+    in_day = Window.partitionBy(*keys, "date").orderBy("file_id", "_blk")
+    across_segments = (
+        segments.withColumn("_prev_last", F.lag("_last").over(in_day))
+        .where(F.col("_prev_last").isNotNull())
+        .select(*pair(F.col("_prev_last"), F.col("_first"), F.lit(0)))
     )
+
+    days = segments.groupBy(*keys, "date").agg(
+        F.min("_first").alias("_first"), F.max("_last").alias("_last"))
     by_day = Window.partitionBy(*keys).orderBy("date")
     across_days = (
-        days.withColumn("_prev_last", F.lag("last_row").over(by_day))
-        .withColumn("_prev_date", F.lag("date").over(by_day))
-        .withColumn("gap_days", F.datediff("date", "_prev_date"))
-        .where(F.col("gap_days") <= window_days)
-        .select(*keys,
-                F.col("_prev_last.file_id").alias("first_file_id"),
-                F.col("_prev_last.line_no").alias("first_line_no"),
-                F.col("first_row.file_id").alias("second_file_id"),
-                F.col("first_row.line_no").alias("second_line_no"),
-                F.col("gap_days").cast("int"))
+        days.withColumn("_prev_last", F.lag("_last").over(by_day))
+        .withColumn("_gap", F.datediff("date", F.lag("date").over(by_day)))
+        .where(F.col("_gap") <= window_days)
+        .select(*pair(F.col("_prev_last"), F.col("_first"), F.col("_gap")))
     )
-    return within_day.unionByName(across_days)
+    return within_segment.unionByName(across_segments).unionByName(across_days)
 
 
 def supplier_totals(ledger: DataFrame) -> DataFrame:

@@ -87,6 +87,15 @@ def test_duplicate_pairs_match_brute_force(spark, seed, n):
     assert got == _brute_pairs(rows)
 
 
+@pytest.mark.parametrize("block", [1, 3, 7])
+def test_duplicate_pairs_split_into_small_blocks(spark, block):
+    """Tiny line blocks force every segment and day boundary to be crossed."""
+    rows = _rows(31, 900)
+    df = spark.createDataFrame(rows, ROW_SCHEMA)
+    got = {tuple(r) for r in an.duplicate_payment_pairs(df, block=block).collect()}
+    assert got == _brute_pairs(rows)
+
+
 @pytest.mark.parametrize("seed,n", [(21, 5), (22, 500)])
 def test_duplicate_patterns_match_pairs(spark, seed, n):
     rows = _rows(seed, n)
