@@ -1,33 +1,62 @@
 """Structured Streaming ingest of feed deliveries.
 
-The manifest and each feed's lines arrive as streams, in any order: a line
-may land before the row of its file. Each stream is landed exactly once by a
-Structured Streaming file sink with its own checkpoint, so a restart resumes
-from the saved offsets and no row lands twice (readers of a file sink folder
-see only committed micro-batches).
-
-The ledger and every report over it are read merge-on-read from the landed
-tables with the batch operators: a line joins its file only once the file's
-row has landed (until then it is held in the landing table), and a newer
-delivery of a path replaces the rows of the older one. Superseded deliveries'
-rows, alerts and contributions therefore drop out of every result.
+The manifest (``spend_files``) and each feed's lines arrive as streams, in any
+order: a line may land before the row of its file. The four streams are
+unioned into one stream of delivery events with a common envelope and
+processed by a single ``foreachBatch`` query, so every micro-batch sees files
+and lines in one consistent step:
+
+1. the batch's events are appended to the landing store (a new folder per
+   attempt);
+2. the job's derived table (ledger, quality profile, monthly trends, alerts or
+   duplicate-group state) is refreshed from everything landed so far and
+   written as a new version in the same folder;
+3. a commit record named by the batch id is written last.
+
+A replayed batch whose commit exists is skipped, and folders without a commit
+are never read, so a restart from the streaming checkpoint neither loses nor
+double counts a delivery. The ledger is read merge-on-read: a line joins its
+file only once the file's row has landed (until then it is held in the
+landing store) and the newest delivery of a path replaces older ones, so
+superseded deliveries drop out of every derived table.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from paytrail.operators import anomalies as an
 from paytrail.operators import quality as qa
 from paytrail.operators import standardise as st
 from paytrail.operators.summary import spend_by
-from paytrail.session import materialise, new_run_dir
-from paytrail.sources.layouts import DEFAULT_LAYOUTS
-from paytrail.sources.tables import SpendSource, read_table
 from paytrail.plans.incremental import log_root
+from paytrail.sources.layouts import DEFAULT_LAYOUTS, LAYOUT_FIELDS
+from paytrail.sources.tables import SpendSource, read_table
 
 MANIFEST = "spend_files"
+FILE_KIND = "file"
+
+ENVELOPE = T.StructType(
+    [
+        T.StructField("kind", T.StringType()),
+        T.StructField("file_id", T.LongType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("path", T.StringType()),
+        T.StructField("file_name", T.StringType()),
+        T.StructField("header", T.ArrayType(T.StringType())),
+        T.StructField("encoding", T.StringType()),
+        T.StructField("published_at", T.TimestampType()),
+    ]
+    + [T.StructField(f"c_{f}", T.StringType()) for f in LAYOUT_FIELDS]
+)
+
+COMMIT = T.StructType([T.StructField("batch_id", T.LongType()),
+                       T.StructField("folder", T.StringType())])
 
 
 def table_stream(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -41,89 +70,174 @@ def table_stream(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(pattern)
 
 
-class DeliveryLanding:
-    """Exactly-once landing of the manifest and line streams under ``root``."""
+def _nulls(names) -> list:
+    return [F.lit(None).cast(ENVELOPE[n].dataType).alias(n) for n in names]
+
+
+def file_events(files: DataFrame) -> DataFrame:
+    cells = [f"c_{f}" for f in LAYOUT_FIELDS]
+    return files.select(F.lit(FILE_KIND).alias("kind"), F.col("file_id").cast("long").alias("file_id"),
+                        F.lit(None).cast("long").alias("line_no"), "path", "file_name", "header",
+                        "encoding", "published_at", *_nulls(cells))
+
+
+def line_events(lines: DataFrame, layout) -> DataFrame:
+    cells = [(F.col(layout.columns[f]) if f in layout.columns else F.lit(None).cast("string"))
+             .alias(f"c_{f}") for f in LAYOUT_FIELDS]
+    return lines.select(F.lit(layout.department).alias("kind"),
+                        F.col("file_id").cast("long").alias("file_id"),
+                        F.col("line_no").cast("long").alias("line_no"),
+                        *_nulls(["path", "file_name", "header", "encoding", "published_at"]), *cells)
+
+
+def events_to_source(events: DataFrame, layouts=DEFAULT_LAYOUTS) -> SpendSource:
+    """The manifest and feed lines held in a set of delivery events."""
+    files = events.where(F.col("kind") == FILE_KIND).select(
+        "file_id", "path", "file_name", "header", "encoding", "published_at")
+    lines = {}
+    for lay in layouts:
+        cols = [F.col(f"c_{f}").alias(lay.columns[f]) for f in LAYOUT_FIELDS if f in lay.columns]
+        lines[lay.department] = events.where(F.col("kind") == lay.department).select(
+            "file_id", "line_no", *cols)
+    return SpendSource(files=files, lines=lines, layouts=layouts)
+
+
+class DeliveryStream:
+    """One streaming query over all delivery events, keeping a derived table current.
+
+    ``refresh(source, folder)`` receives everything landed so far and writes
+    the job's table below ``folder``; ``latest(name)`` reads the newest
+    committed version.
+    """
 
     def __init__(self, spark: SparkSession, root: str, layouts=DEFAULT_LAYOUTS):
         self.spark = spark
         self.root = root.rstrip("/")
         self.layouts = layouts
-        self.tables = [MANIFEST] + [lay.lines_table for lay in layouts]
-
-    def land(self, streams: dict, available_now: bool = True,
-             processing_time: str | None = None) -> list[StreamingQuery]:
-        """Start one file-sink query per stream in ``streams`` (table name -> stream)."""
-        queries = []
-        for name, stream in streams.items():
-            writer = (
-                stream.writeStream.format("parquet")
-                .option("path", f"{self.root}/landing/{name}")
-                .option("checkpointLocation", f"{self.root}/checkpoints/{name}")
-                .queryName(f"land_{name}_{abs(hash(self.root)) % 10**8}")
-            )
-            writer = writer.trigger(availableNow=True) if available_now else \
-                writer.trigger(processingTime=processing_time or "1 minute")
-            queries.append(writer.start())
-        return queries
-
-    def land_all(self, source_dir: str) -> None:
-        """Land every table of ``source_dir`` that has not landed yet, then stop."""
-        streams = {name: table_stream(self.spark, source_dir, name) for name in self.tables}
-        for q in self.land(streams):
-            q.awaitTermination()
-
-    def landed(self, name: str, like: DataFrame) -> DataFrame:
-        return self.spark.read.schema(like.schema).parquet(f"{self.root}/landing/{name}")
-
-    def source(self, source_dir: str) -> SpendSource:
-        """The landed manifest and lines, typed like the input tables."""
-        files = self.landed(MANIFEST, read_table(self.spark, source_dir, MANIFEST))
-        lines = {
-            lay.department: self.landed(lay.lines_table,
-                                        read_table(self.spark, source_dir, lay.lines_table))
-            for lay in self.layouts
-        }
-        return SpendSource(files=files, lines=lines, layouts=self.layouts)
-
-    def ledger(self, source_dir: str) -> DataFrame:
-        return st.standardise(self.source(source_dir))
-
-
-def _landed_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
-    landing = DeliveryLanding(spark, log_root(spark, source_dir, "stream_landing"))
-    landing.land_all(source_dir)
-    return landing.ledger(source_dir)
+
+    def events(self, source_dir: str) -> DataFrame:
+        parts = [file_events(table_stream(self.spark, source_dir, MANIFEST))]
+        parts += [line_events(table_stream(self.spark, source_dir, lay.lines_table), lay)
+                  for lay in self.layouts]
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    def commits(self) -> list:
+        try:
+            df = self.spark.read.schema(COMMIT).json(f"{self.root}/commits/*")
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return []
+            raise
+        return sorted(df.collect(), key=lambda r: r["batch_id"])
+
+    def landed(self, extra_folder: str | None = None) -> SpendSource:
+        folders = [c["folder"] for c in self.commits()]
+        if extra_folder:
+            folders.append(extra_folder)
+        if folders:
+            events = self.spark.read.schema(ENVELOPE).parquet(*[f"{f}/events" for f in folders])
+        else:
+            events = self.spark.createDataFrame([], ENVELOPE)
+        return events_to_source(events, self.layouts)
+
+    def _on_batch(self, refresh: Callable[[SpendSource, str], None]):
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            if any(c["batch_id"] == batch_id for c in self.commits()):
+                return
+            folder = f"{self.root}/batches/{batch_id:09d}-{uuid.uuid4().hex[:8]}"
+            batch.write.parquet(f"{folder}/events")
+            refresh(self.landed(folder), folder)
+            record = self.spark.createDataFrame([(batch_id, folder)], COMMIT)
+            record.coalesce(1).write.mode("errorifexists").json(
+                f"{self.root}/commits/{batch_id:09d}")
+        return handle
+
+    def run(self, source_dir: str, refresh: Callable[[SpendSource, str], None],
+            processing_time: str | None = None):
+        """Process the delivery streams; with no ``processing_time``, all available data, then stop."""
+        writer = (self.events(source_dir).writeStream
+                  .foreachBatch(self._on_batch(refresh))
+                  .option("checkpointLocation", f"{self.root}/checkpoint"))
+        if processing_time:
+            return writer.trigger(processingTime=processing_time).start()
+        query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
+        return query
+
+    def latest(self, name: str, schema: T.StructType) -> DataFrame:
+        commits = self.commits()
+        if not commits:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(f"{commits[-1]['folder']}/{name}")
+
+
+def _stream_table(spark: SparkSession, source_dir: str, job: str, name: str,
+                  build: Callable[[DataFrame], DataFrame], schema: T.StructType) -> DataFrame:
+    """Run the delivery stream for ``job``, refreshing table ``name`` = build(ledger) per batch."""
+    stream = DeliveryStream(spark, log_root(spark, source_dir, job))
+
+    def refresh(source: SpendSource, folder: str) -> None:
+        build(st.standardise(source)).write.parquet(f"{folder}/{name}")
+
+    stream.run(source_dir, refresh)
+    return stream.latest(name, schema)
+
+
+MONTHLY_SCHEMA = T.StructType([
+    T.StructField("department", T.StringType()), T.StructField("month", T.StringType()),
+    T.StructField("transactions", T.LongType()), T.StructField("spend", T.DecimalType(28, 2)),
+])
+GROUP_STATE_SCHEMA = T.StructType([
+    T.StructField("department", T.StringType()), T.StructField("supplier", T.StringType()),
+    T.StructField("amount", T.DecimalType(18, 2)), T.StructField("payments", T.LongType()),
+    T.StructField("dates", T.ArrayType(T.DateType())),
+])
+HIGH_SCHEMA = T.StructType([T.StructField("file_id", T.LongType()),
+                            T.StructField("line_no", T.LongType())] + list(an.ANOMALY_SCHEMA.fields))
+QUALITY_SCHEMA = T.StructType(
+    [T.StructField(c, T.LongType()) for c in ("total_rows", "negative_amounts", "zero_amounts")]
+    + [T.StructField("min_date", T.DateType()), T.StructField("max_date", T.DateType())]
+    + [T.StructField(c, T.LongType()) for c in (
+        "unique_suppliers", "repeated_ids", "repeated_occurrences", "description_empty",
+        "description_short", "description_useful", "description_useful_corrected")]
+)
 
 
 def streaming_ledger_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Land the delivery streams, then write and return the ledger of what landed."""
-    ledger = _landed_ledger(spark, source_dir)
-    return materialise(ledger, f"{new_run_dir(spark, 'stream_ledger')}/ledger")
+    """Standardise the delivery streams into the ledger, written after every micro-batch."""
+    return _stream_table(spark, source_dir, "stream_ledger", "ledger", lambda led: led,
+                         st.LEDGER_SCHEMA)
 
 
 def streaming_quality_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
-    return qa.quality_metrics(_landed_ledger(spark, source_dir))
+    """The ledger's quality profile, refreshed after every micro-batch."""
+    return _stream_table(spark, source_dir, "stream_quality", "quality", qa.quality_metrics,
+                         QUALITY_SCHEMA)
 
 
 def streaming_monthly_trends(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Monthly payments and net spend per department over the landed deliveries; written."""
-    monthly = spend_by(_landed_ledger(spark, source_dir), ["department", "month"])
-    return materialise(monthly, f"{new_run_dir(spark, 'stream_monthly')}/monthly")
+    """Monthly payments and net spend per department, late rows in their own month."""
+    return _stream_table(spark, source_dir, "stream_monthly", "monthly",
+                         lambda led: spend_by(led, ["department", "month"]), MONTHLY_SCHEMA)
 
 
 def streaming_high_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """High-payment alerts of the current deliveries; alerts of superseded files drop out."""
     limits = read_table(spark, source_dir, "payment_limits")
-    return an.high_payments(_landed_ledger(spark, source_dir), limits)
+    return _stream_table(spark, source_dir, "stream_high", "alerts",
+                         lambda led: an.high_payments(led, limits), HIGH_SCHEMA)
 
 
 def streaming_duplicate_patterns(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Duplicate groups over the landed deliveries, whatever their arrival order.
+    """Duplicate groups over deliveries arriving in any order.
 
-    The per-group state (payment count and distinct dates of each
-    department, supplier and amount) is written as a table after every
-    refresh, so a restart starts from it.
+    The per-group state (payment count and distinct dates of each department,
+    supplier and amount) is written after every micro-batch; flags are read
+    from the newest state, so a late payment can create or change a flag.
     """
-    ledger = _landed_ledger(spark, source_dir)
-    state = materialise(an.duplicate_groups(ledger),
-                        f"{new_run_dir(spark, 'stream_duplicates')}/group_state")
+    state = _stream_table(spark, source_dir, "stream_duplicates", "group_state",
+                          an.duplicate_groups, GROUP_STATE_SCHEMA)
     return an.duplicate_patterns_from_groups(state)
