@@ -176,14 +176,20 @@ def duplicate_payment_pairs(ledger: DataFrame, window_days: int = DUPLICATE_WIND
     return within_segment.unionByName(across_segments).unionByName(across_days)
 
 
-def supplier_totals(ledger: DataFrame) -> DataFrame:
-    """Per (department, supplier): rows, net spend, and the department's totals."""
-    per_supplier = ledger.groupBy("department", "supplier").agg(
+def supplier_aggregate(ledger: DataFrame) -> DataFrame:
+    """Per (department, supplier): rows and net spend."""
+    return ledger.groupBy("department", "supplier").agg(
         F.count(F.lit(1)).alias("transactions"),
         F.sum("amount").cast(MONEY).alias("spend"),
     )
-    # Department totals are window sums over the supplier aggregate, so the
-    # ledger is aggregated once; the window is keyed by department.
+
+
+def with_department_totals(per_supplier: DataFrame) -> DataFrame:
+    """Add each department's rows and net spend to a supplier aggregate.
+
+    Department totals are window sums over the supplier aggregate, so the
+    ledger is aggregated once; the window is keyed by department.
+    """
     dept = Window.partitionBy("department")
     return per_supplier.select(
         "*",
@@ -192,6 +198,11 @@ def supplier_totals(ledger: DataFrame) -> DataFrame:
     )
 
 
+def supplier_totals(ledger: DataFrame) -> DataFrame:
+    """Per (department, supplier): rows, net spend, and the department's totals."""
+    return with_department_totals(supplier_aggregate(ledger))
+
+
 def _share_details(ratio: Column, what: str, limit: float) -> Column:
     return F.concat(fixed_decimals(ratio * F.lit(100.0), 1),
                     F.lit(f"% of department {what} (>{limit * 100:.1f}% threshold)"))

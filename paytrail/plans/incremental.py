@@ -16,9 +16,10 @@ Restarting reads the commit records and continues with the first delivery not
 yet applied, so no delivery is applied twice. Nothing is ever deleted.
 
 The anomaly table is rewritten after every batch as a new version, recorded
-in the same commit. Every detector works within one department, so only the
-departments a batch touches are recomputed; the other departments' rows are
-carried over from the previous version.
+in the same commit, from small state tables kept beside it (high alerts with
+their row keys, supplier totals, duplicate-group date sets). A batch changes
+only the rows of files it makes current or supersedes, and only what those
+rows touch is recomputed.
 """
 
 from __future__ import annotations
@@ -29,7 +30,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paytrail.functions.text import parent_folder
 from paytrail.operators import anomalies as an
 from paytrail.operators import standardise as st
 from paytrail.operators.joins import broadcast_if_small
@@ -149,16 +149,71 @@ class DeliveryLog:
 
     def _refresh_anomalies(self, batch_files: DataFrame, commits: list, folder: str,
                            payment_limits: DataFrame, out: str) -> None:
-        pending_commit = {"seq": -1, "folder": folder, "file_ids": [], "anomalies": None}
-        ledger = self.ledger(commits + [pending_commit])
-        touched = batch_files.select(parent_folder(F.col("path")).alias("department")).distinct()
-        touched = broadcast_if_small(touched)
-        fresh = an.anomaly_feed(ledger.join(touched, "department", "left_semi"), payment_limits)
-        previous = self.anomalies(commits)
-        if previous is not None:
-            kept = previous.join(touched, "department", "left_anti")
-            fresh = kept.unionByName(fresh)
-        fresh.select(*an.ANOMALY_COLUMNS).write.parquet(out)
+        """Rewrite the anomaly table, recomputing only what the batch changes.
+
+        Rows enter the ledger when their file becomes the current delivery of
+        its path and leave when a newer delivery supersedes it. From those
+        rows alone: high-payment alerts are dropped by file or added by row;
+        supplier totals are updated by signed sums; duplicate groups are
+        recomputed for the (department, supplier, amount) keys the rows carry.
+        Concentration flags are read from the supplier totals, a table of one
+        row per supplier.
+        """
+        keys = ["department", "supplier", "amount"]
+        pending = {"seq": -1, "folder": folder, "file_ids": [], "anomalies": None}
+        before = self._current_ids(commits)
+        after = self._current_ids(commits + [pending])
+        all_rows = self._rows(commits + [pending])
+        entered = all_rows.join(after.join(before, "file_id", "left_anti"), "file_id", "left_semi")
+        left_ids = before.join(after, "file_id", "left_anti")
+        left = all_rows.join(left_ids, "file_id", "left_semi")
+        ledger = all_rows.join(after, "file_id", "left_semi")
+        previous = f"{commits[-1]['folder']}/state" if commits and commits[-1]["anomalies"] else None
+
+        high = an.high_payments(entered, payment_limits)
+        if previous:
+            kept = self.spark.read.parquet(f"{previous}/high").join(left_ids, "file_id", "left_anti")
+            high = kept.unionByName(high)
+        high.write.parquet(f"{folder}/state/high")
+
+        delta = an.supplier_aggregate(entered).unionByName(
+            an.supplier_aggregate(left).select(
+                "department", "supplier", (-F.col("transactions")).alias("transactions"),
+                (-F.col("spend")).cast(an.MONEY).alias("spend")))
+        if previous:
+            delta = delta.unionByName(self.spark.read.parquet(f"{previous}/suppliers"))
+        suppliers = (delta.groupBy("department", "supplier")
+                     .agg(F.sum("transactions").alias("transactions"),
+                          F.sum("spend").cast(an.MONEY).alias("spend"))
+                     .where(F.col("transactions") != 0))
+        suppliers.write.parquet(f"{folder}/state/suppliers")
+
+        touched = entered.select(*keys).unionByName(left.select(*keys)).distinct()
+        groups = an.duplicate_groups(ledger.join(touched, keys, "left_semi"))
+        if previous:
+            kept = self.spark.read.parquet(f"{previous}/groups").join(touched, keys, "left_anti")
+            groups = kept.unionByName(groups)
+        groups.write.parquet(f"{folder}/state/groups")
+
+        state = f"{folder}/state"
+        totals = an.with_department_totals(self.spark.read.parquet(f"{state}/suppliers"))
+        feed = (
+            self.spark.read.parquet(f"{state}/high").select(*an.ANOMALY_COLUMNS)
+            .unionByName(an.duplicate_patterns_from_groups(self.spark.read.parquet(f"{state}/groups")))
+            .unionByName(an.concentration_spend(None, totals=totals))
+            .unionByName(an.concentration_txn(None, totals=totals))
+        )
+        feed.write.parquet(out)
+
+    def _current_ids(self, commits: list) -> DataFrame:
+        if not commits:
+            return self.spark.createDataFrame([], "file_id bigint")
+        files = self.applied_files(commits)
+        return manifest.current_file_versions(files.select("file_id", "path", "published_at")) \
+            .select("file_id")
+
+    def _rows(self, commits: list) -> DataFrame:
+        return self.spark.read.parquet(*[f"{c['folder']}/ledger" for c in commits])
 
 
 def log_root(spark: SparkSession, source_dir: str, job: str) -> str:

@@ -228,3 +228,20 @@ def test_empty_ledger_gives_typed_empty_anomalies(spark, golden):
     assert feed.columns == an.ANOMALY_COLUMNS
     stats = sm.amount_statistics(empty).collect()
     assert len(stats) == 1 and stats[0]["median"] is None
+
+
+@pytest.mark.parametrize("batch_size", [1, 2, 7])
+def test_incremental_refresh_matches_batch(spark, golden, batch_size):
+    """Deliveries one at a time, a restated DfT file among them: the same ledger and anomalies."""
+    from paytrail.plans.incremental import DeliveryLog
+    from paytrail.session import new_run_dir
+
+    src, rs, ledger, _ = golden
+    log = DeliveryLog(spark, new_run_dir(spark, "test_golden_incremental"))
+    log.apply(src, batch_size=batch_size, payment_limits=rs.payment_limits)
+
+    def bag(df):
+        return sorted(tuple(str(v) for v in r) for r in df.collect())
+
+    assert bag(log.ledger()) == bag(ledger)
+    assert bag(log.anomalies()) == bag(an.anomaly_feed(ledger, rs.payment_limits))
