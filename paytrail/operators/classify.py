@@ -273,22 +273,28 @@ def supplier_based_classification(ledger: DataFrame, keyword_rules: DataFrame,
     text_cat = F.coalesce(keyword_category(F.col("description"), rules, F.col("_ld")),
                           keyword_category(F.col("expense_type"), rules, F.col("_le")))
     name_cat = keyword_category(F.col("supplier"), rules, F.col("_lsup"))
+    # Filters test "any keyword at all" with one pattern, so the per-category
+    # CASE expressions stay in projections and the generated code stays small.
+    has_text = (_any_keyword(F.col("description"), F.col("_ld"), rules)
+                | _any_keyword(F.col("expense_type"), F.col("_le"), rules))
+    has_name = _any_keyword(F.col("supplier"), F.col("_lsup"), rules)
     scored = base.select("file_id", "line_no", "department", "supplier",
+                         has_text.alias("_has_text"), has_name.alias("_has_name"),
                          text_cat.alias("text_category"), name_cat.alias("name_category"))
     history = (
-        scored.where(F.col("text_category").isNotNull())
+        scored.where(F.col("_has_text"))
         .groupBy("department", "supplier", "text_category").agg(F.count(F.lit(1)).alias("_n"))
         .groupBy("department", "supplier")
         .agg(F.max_by("text_category", F.struct("_n", F.col("text_category"))).alias("history_category"),
              (F.max("_n") / F.sum("_n")).alias("history_share"))
         .where(F.col("history_share") >= min_share)
     )
-    silent = scored.where(F.col("text_category").isNull())
+    silent = scored.where(~F.col("_has_text"))
     joined = silent.join(history, ["department", "supplier"], "left")
     category = F.coalesce(F.col("name_category"), F.col("history_category"))
     method = (F.when(F.col("name_category").isNotNull(), F.lit("supplier_name"))
               .when(F.col("history_category").isNotNull(), F.lit("supplier_history")))
-    return joined.where(category.isNotNull()).select(
+    return joined.where(F.col("_has_name") | F.col("history_category").isNotNull()).select(
         "file_id", "line_no", "department", "supplier", category.alias("category"),
         method.alias("method"),
         F.when(F.col("name_category").isNull(), F.col("history_share")).alias("history_share"),

@@ -163,3 +163,26 @@ def test_shadowed_keywords_match_brute_force(spark):
         if hits and hits[0][0] < p:
             expect.add((c, k, hits[0][1]))
     assert got == expect
+
+
+def test_supplier_based_classification(spark):
+    # Made-up payments: texts that match no keyword get a category from the supplier.
+    rules_df = spark.createDataFrame(
+        [(1, "IT", "software"), (4, "Operations", "rail"), (5, "Legal", "barrister")],
+        "priority int, category string, keyword string")
+    rows = [
+        (1, 1, "HMRC", "SOFTWARE HOUSE LTD", "misc", "sundry"),   # name keyword
+        (1, 2, "HMRC", "ACME", "rail fares", "sundry"),
+        (1, 3, "HMRC", "ACME", "rail tickets", "sundry"),
+        (1, 4, "HMRC", "ACME", "misc", "sundry"),                 # history: Operations 2/2
+        (1, 5, "HMRC", "ZED", "rail fares", "sundry"),
+        (1, 6, "HMRC", "ZED", "barrister fees", "sundry"),
+        (1, 7, "HMRC", "ZED", "misc", "sundry"),                  # history split 1/2: none
+        (1, 8, "DfT", "ACME", "misc", "sundry"),                  # other department: none
+    ]
+    df = spark.createDataFrame(
+        rows, "file_id long, line_no long, department string, supplier string, "
+              "description string, expense_type string")
+    got = {(r["line_no"]): (r["category"], r["method"])
+           for r in cl.supplier_based_classification(df, rules_df).collect()}
+    assert got == {1: ("IT", "supplier_name"), 4: ("Operations", "supplier_history")}
