@@ -23,7 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paytrail.operators.joins import broadcast_if_small
+from paytrail.operators.joins import BROADCAST_ROW_LIMIT
 
 UNCATEGORISED = "Uncategorised"
 
@@ -56,15 +56,15 @@ class KeywordRules:
 
     @classmethod
     def from_table(cls, keyword_rules: DataFrame) -> "KeywordRules":
+        # The rule table is read as it is (no shuffle) and de-duplicated here.
         rows = (
             keyword_rules.where(F.col("keyword").isNotNull() & (F.col("keyword") != ""))
             .select("priority", "category", F.lower("keyword").alias("keyword"))
-            .distinct()
             .limit(MAX_KEYWORDS + 1)
             .collect()
         )
         if len(rows) > MAX_KEYWORDS:
-            raise ValueError(f"keyword_rules holds more than {MAX_KEYWORDS} keywords")
+            raise ValueError(f"keyword_rules holds more than {MAX_KEYWORDS} keyword rows")
         order: dict = {}
         for r in rows:
             key = (r["priority"], r["category"])
@@ -152,18 +152,42 @@ def matched_keyword(text: Column, category: Column, rules: KeywordRules) -> Colu
 
 
 def exact_rules(expense_type_rules: DataFrame) -> DataFrame:
-    """The exact mapping with one row per (department, expense_type)."""
+    """The exact mapping with one row per (department, expense_type).
+
+    Repeated keys are copies of one rule; the smallest category is kept so the
+    choice never depends on row order.
+    """
     return (
         expense_type_rules.groupBy("department", "expense_type")
         .agg(F.min("category").alias("category"))
     )
 
 
+def exact_lookup(expense_type_rules: DataFrame, name: str = "category") -> DataFrame:
+    """The exact mapping as a broadcast side, de-duplicated on the driver when it is small.
+
+    The rule table is read once without a shuffle; above the broadcast limit
+    the de-duplication runs in Spark and the join shuffles instead.
+    """
+    rows = expense_type_rules.select("department", "expense_type", "category") \
+        .limit(BROADCAST_ROW_LIMIT + 1).collect()
+    if len(rows) > BROADCAST_ROW_LIMIT:
+        return exact_rules(expense_type_rules).withColumnRenamed("category", name)
+    best: dict = {}
+    for r in rows:
+        key = (r["department"], r["expense_type"])
+        if key not in best or r["category"] < best[key]:
+            best[key] = r["category"]
+    spark = expense_type_rules.sparkSession
+    table = spark.createDataFrame([(d, e, c) for (d, e), c in best.items()],
+                                  f"department string, expense_type string, {name} string")
+    return F.broadcast(table)
+
+
 def with_exact_category(ledger: DataFrame, expense_type_rules: DataFrame,
                         name: str = "exact_category") -> DataFrame:
     """Left-join the exact mapping; rows without a match get null in ``name``."""
-    mapping = broadcast_if_small(exact_rules(expense_type_rules).withColumnRenamed("category", name))
-    return ledger.join(mapping, ["department", "expense_type"], "left")
+    return ledger.join(exact_lookup(expense_type_rules, name), ["department", "expense_type"], "left")
 
 
 def classify(ledger: DataFrame, keyword_rules: DataFrame,
@@ -196,8 +220,7 @@ def classify(ledger: DataFrame, keyword_rules: DataFrame,
 
 def exact_lookup_tier(ledger: DataFrame, expense_type_rules: DataFrame) -> DataFrame:
     """Ledger rows whose (department, expense_type) has an exact mapping."""
-    mapping = broadcast_if_small(exact_rules(expense_type_rules))
-    return ledger.join(mapping, ["department", "expense_type"], "inner").select(
+    return ledger.join(exact_lookup(expense_type_rules), ["department", "expense_type"], "inner").select(
         "file_id", "line_no", "department", "expense_type", "category")
 
 
