@@ -259,9 +259,9 @@ def concentration_txn(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def anomaly_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     """All findings in one table, also written as a CSV folder (even when empty)."""
-    feed = anomalies_of(spark, source_dir)
-    out = f"{new_run_dir(spark, 'anomalies')}/anomalies_csv"
-    write_csv(feed, out)
+    folder = new_run_dir(spark, "anomalies")
+    feed = materialise(anomalies_of(spark, source_dir), f"{folder}/anomalies")
+    write_csv(feed, f"{folder}/anomalies_csv")
     return feed
 
 
