@@ -245,3 +245,18 @@ def test_incremental_refresh_matches_batch(spark, golden, batch_size):
 
     assert bag(log.ledger()) == bag(ledger)
     assert bag(log.anomalies()) == bag(an.anomaly_feed(ledger, rs.payment_limits))
+
+
+def test_run_stops_before_writing_on_rule_violation(spark, golden, monkeypatch):
+    from paytrail.plans import jobs, run
+
+    src, rs, _, _ = golden
+    broken = type(rs)(keyword_rules=rs.keyword_rules, expense_type_rules=rs.expense_type_rules,
+                      payment_limits=rs.payment_limits.where(F.col("department") != "DfT"))
+    written = []
+    monkeypatch.setattr(run, "rules_of", lambda *_: broken)
+    monkeypatch.setattr(run, "source", lambda *_: src)
+    monkeypatch.setattr(run, "materialise", lambda df, path: written.append(path) or df)
+    with pytest.raises(jobs.RuleViolation):
+        run.run_analysis(spark, "unused")
+    assert written == []
