@@ -137,7 +137,11 @@ def _any_keyword(text: Column, lowered: Column, rules: KeywordRules) -> Column:
 
 
 def matched_keyword(text: Column, category: Column, rules: KeywordRules) -> Column:
-    """One keyword of ``category`` that occurs in ``text`` (lower-cased), or null."""
+    """The alphabetically first keyword of ``category`` that occurs in ``text``, or null.
+
+    Keywords are lower-cased; when a category has keywords at several
+    priorities, those of its first priority are tried first.
+    """
     by_category: dict = {}
     for cat, words in rules.groups:
         known = by_category.setdefault(cat, [])
