@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -14,15 +15,21 @@ from tokenizers import Tokenizer
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _LETTER = "A-Za-zÀ-ÖØ-öø-ÿ"
 _MARK = r"!\"#$%&()*+,./:;=?@\\\[\]_{|}~\-"
-_PIECE = re.compile(
-    f"[{_SPACE}]*[{_LETTER}]+(?=[{_MARK}{_SPACE}]|\\Z)|[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+"
-)
+_WORD = f"[{_LETTER}]+(?=[{_MARK}{_SPACE}]|\\Z)"
+_PIECE = re.compile(f"[{_SPACE}]*{_WORD}|[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+_PLAIN_WORD = re.compile(f" ?[{_LETTER}]+")
+_PIECE_WITHOUT_SPACE = re.compile(f"{_WORD}|[^{_SPACE}]+")
+# Byte-level tokenizers write every byte as one character: printable ones as themselves,
+# the others, in order, as those from 256 on.
+_HIDDEN_BYTES = [*range(33), *range(127, 161), 173]
+_BYTE_CHARACTERS = {byte: 256 + i for i, byte in enumerate(_HIDDEN_BYTES)}
 
 
 class PieceEncoder:
     """Encodes texts piece by piece; ids equal those of encoding each text whole.
 
-    ``cached`` bounds the pieces remembered per task, and so its memory.
+    The tokenizer must be a byte-level one, such as those with GPT-2's or CLIP's rules.
+    ``cached`` bounds the pieces that are remembered, and so the memory.
     """
 
     def __init__(self, tokenizer_file: str, cached: int = 1_000_000) -> None:
@@ -33,9 +40,26 @@ class PieceEncoder:
         special = self._tokenizer.get_added_tokens_decoder()
         self._end, token = max(special.items(), key=lambda x: x[0])
         self._mark = token.content
+        # Some tokenizers drop white space and case, so they need fewer pieces.
+        a, b = (self._tokenizer.encode(x, add_special_tokens=False).ids for x in (" A", "a"))
+        self._folds = a == b
 
     def _learn(self, pieces: list[str]) -> None:
-        """Encode many pieces in one call, set apart by the tokenizer's end mark."""
+        """Encode new pieces: plain words by the model alone, the others in joint calls.
+
+        In a joint call the tokenizer's end mark sets the pieces apart.
+        """
+        others = []
+        tokenize = self._tokenizer.model.tokenize
+        for piece in pieces:
+            if _PLAIN_WORD.fullmatch(piece):
+                word = piece.lower() if self._folds else piece
+                word = word.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
+                ids = [token.id for token in tokenize(word)]
+                self._known[piece] = np.array(ids, np.uint32).tobytes()
+            else:
+                others.append(piece)
+        pieces = others
         for start in range(0, len(pieces), 256):
             part = [p for p in pieces[start : start + 256] if "<|" not in p]
             self._tokenizer.encode_special_tokens = False
@@ -51,15 +75,30 @@ class PieceEncoder:
             ids = self._tokenizer.encode(piece, add_special_tokens=False).ids
             self._known[piece] = np.array(ids, np.uint32).tobytes()
 
+    def _pieces(self, text: str) -> list[str]:
+        if not self._folds:
+            return _PIECE.findall(text)
+        try:  # up to here in Unicode, lower case is the same for everyone
+            text.encode("latin-1")
+            text = text.lower()
+        except UnicodeEncodeError:
+            pass
+        return _PIECE_WITHOUT_SPACE.findall(text)
+
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Ids of each text as unsigned 32-bit numbers; none for a null text."""
         done = []
         for start in range(0, len(texts), 256):
-            split = [_PIECE.findall(t or "") for t in texts[start : start + 256]]
+            split = [self._pieces(t or "") for t in texts[start : start + 256]]
             if len(self._known) > self._cached:
                 self._known.clear()
-            new = {p for pieces in split for p in pieces if p not in self._known}
-            self._learn(list(new))
+            self._learn(list({p for pieces in split for p in pieces if p not in self._known}))
             get = self._known.__getitem__
             done += [np.frombuffer(b"".join(map(get, p)), np.uint32) for p in split]
         return done
+
+
+@lru_cache(maxsize=1)
+def shared_encoder(tokenizer_file: str) -> PieceEncoder:
+    """One encoder per Python worker, so that later tasks know the pieces of earlier ones."""
+    return PieceEncoder(tokenizer_file)

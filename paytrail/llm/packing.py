@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paytrail.llm.encoding import PieceEncoder
+from paytrail.llm.encoding import shared_encoder
 
 PIECE_SCHEMA = "piece int, start long, length long, ids_crc32 long"
 
@@ -82,7 +82,7 @@ def cut_documents(
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = PieceEncoder(tokenizer_file)
+        encoder = shared_encoder(tokenizer_file)
         for batch in batches:
             made = []
             for place, ids in enumerate(encoder.encode(batch["text"].tolist())):

@@ -20,13 +20,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paytrail.llm.encoding import PieceEncoder
+from paytrail.llm.encoding import shared_encoder
 from paytrail.llm.files import open_file, write_file
 
 MAGIC = b"RPTOK001"
 SHARD_TOKENS = 4_000_000
 MAX_RULES = 16_000
-MIN_COUNT = 32
+MIN_COUNT = 64
 _HEAD = struct.Struct("<8sIIIII")
 
 
@@ -46,17 +46,24 @@ class Shard:
     symbols: np.ndarray
 
 
-def _frequent_pairs(left: np.ndarray, right: np.ndarray, free: np.ndarray, room: int) -> np.ndarray:
-    """Up to ``room`` of the most frequent pairs, as sorted left * 2**32 + right keys.
+def _frequent_pairs(
+    left: np.ndarray, right: np.ndarray, free: np.ndarray, room: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Up to ``room`` of the most frequent pairs, their places and the pair at each place.
 
-    A hashed count first sets aside the places whose pair cannot be frequent.
+    Pairs are left * 2**32 + right, in rising order. A hashed count first sets aside the
+    places whose pair cannot be frequent.
     """
     key = left[free].astype(np.uint64) << np.uint64(32) | right[free]
-    slot = (key * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(42)).astype(np.int64)
-    key = key[np.bincount(slot, minlength=1 << 22)[slot] >= MIN_COUNT]
-    pairs, count = np.unique(key, return_counts=True)
-    pairs, count = pairs[count >= MIN_COUNT], count[count >= MIN_COUNT]
-    return np.sort(pairs[np.argsort(-count, kind="stable")[:room]])
+    slot = (key * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(44)).astype(np.int64)
+    maybe = np.flatnonzero((np.bincount(slot, minlength=1 << 20) >= MIN_COUNT)[slot])
+    pairs, pair, count = np.unique(key[maybe], return_inverse=True, return_counts=True)
+    chosen = np.argsort(-count, kind="stable")[:room]
+    chosen = np.sort(chosen[count[chosen] >= MIN_COUNT])
+    number = np.full(len(pairs), -1, np.int64)
+    number[chosen] = np.arange(len(chosen))
+    hit = number[pair] >= 0
+    return pairs[chosen], free[maybe[hit]], number[pair[hit]]
 
 
 def compress(doc_ids: list[int], docs: list[np.ndarray], rounds: int = 6) -> Shard:
@@ -71,13 +78,10 @@ def compress(doc_ids: list[int], docs: list[np.ndarray], rounds: int = 6) -> Sha
     for _ in range(rounds):
         made = len(lengths) - first_rule
         free = np.flatnonzero(~last[:-1])
-        pairs = _frequent_pairs(symbols[:-1], symbols[1:], free, (MAX_RULES - made) // 2 + 1)
+        room = (MAX_RULES - made) // 2 + 1
+        pairs, place, rule = _frequent_pairs(symbols[:-1], symbols[1:], free, room)
         if not len(pairs) or made >= MAX_RULES:
             break
-        key = symbols[free].astype(np.uint64) << np.uint64(32) | symbols[free + 1]
-        rule = np.minimum(np.searchsorted(pairs, key), len(pairs) - 1)
-        hit = pairs[rule] == key
-        place, rule = free[hit], rule[hit]
         # In a run of overlapping pairs every second one is replaced.
         run_start = np.concatenate(([True], np.diff(place) > 1))
         order = np.arange(len(place))
@@ -197,7 +201,7 @@ def write_token_files(
     )
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = PieceEncoder(tokenizer_file)
+        encoder = shared_encoder(tokenizer_file)
         part = TaskContext.get().partitionId()
         held: list[tuple[int, np.ndarray]] = []
         size = number = 0
