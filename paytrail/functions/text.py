@@ -53,18 +53,18 @@ def text_or_empty(c: Column) -> Column:
     return F.coalesce(c.cast("string"), F.lit(""))
 
 
-_DMY = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+_DMY = r"^[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}\z"
 
 
 def parse_day_month_year(c: Column) -> Column:
     """Parse a whole cell written d/m/yyyy into a date; anything else is null.
 
-    One- or two-digit day and month; the date must exist (31/02 is null).
+    One- or two-digit day and month; the date must exist (31/02 and the year 0000 are null).
     """
     return F.when(c.rlike(_DMY), F.try_to_date(c, "d/M/yyyy"))
 
 
-_SIGNED_DECIMAL = r"^ *[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+) *$"
+_SIGNED_DECIMAL = r"^ *[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+) *\z"
 
 
 def parse_amount(c: Column, precision: int = 18, scale: int = 2) -> Column:

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paytrail.functions.text import fixed_decimals, share, whole_pounds
-from paytrail.operators.joins import broadcast_if_small
 
 ANOMALY_COLUMNS = ["anomaly_type", "severity", "department", "supplier", "details",
                    "amount", "count"]
@@ -62,8 +61,7 @@ def high_payments(ledger: DataFrame, payment_limits: DataFrame) -> DataFrame:
 
     Departments without a limit are never flagged.
     """
-    limits = broadcast_if_small(
-        payment_limits.select("department", F.col("high_payment_limit").alias("_limit")))
+    limits = payment_limits.select("department", F.col("high_payment_limit").alias("_limit"))
     details = F.concat(
         F.lit("Payment of £"), whole_pounds(F.col("amount")),
         F.lit(" exceeds £"), whole_pounds(F.col("_limit")), F.lit(" threshold"))
@@ -187,15 +185,15 @@ def supplier_aggregate(ledger: DataFrame) -> DataFrame:
 def with_department_totals(per_supplier: DataFrame) -> DataFrame:
     """Add each department's rows and net spend to a supplier aggregate.
 
-    Department totals are window sums over the supplier aggregate, so the
-    ledger is aggregated once; the window is keyed by department.
+    The totals are summed from the supplier aggregate in parts and joined
+    back as one row per department, so no task gathers a department's suppliers.
     """
-    dept = Window.partitionBy("department")
-    return per_supplier.select(
-        "*",
-        F.sum("transactions").over(dept).alias("dept_transactions"),
-        F.sum("spend").over(dept).cast(MONEY).alias("dept_spend"),
+    totals = per_supplier.groupBy("department").agg(
+        F.sum("transactions").alias("dept_transactions"),
+        F.sum("spend").cast(MONEY).alias("dept_spend"),
     )
+    columns = per_supplier.columns
+    return per_supplier.join(totals, "department").select(*columns, "dept_transactions", "dept_spend")
 
 
 def supplier_totals(ledger: DataFrame) -> DataFrame:
@@ -275,8 +273,7 @@ def type_severity_counts(anomalies: DataFrame) -> DataFrame:
 
 def high_payment_rate_by_month(ledger: DataFrame, payment_limits: DataFrame) -> DataFrame:
     """Per (department, month): payments, high payments, their spend and rate."""
-    limits = broadcast_if_small(
-        payment_limits.select("department", F.col("high_payment_limit").alias("_limit")))
+    limits = payment_limits.select("department", F.col("high_payment_limit").alias("_limit"))
     high = F.coalesce(F.col("amount") > F.col("_limit"), F.lit(False))
     return (
         ledger.join(limits, "department", "left")

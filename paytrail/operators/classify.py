@@ -23,7 +23,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paytrail.operators.joins import BROADCAST_ROW_LIMIT
 
 UNCATEGORISED = "Uncategorised"
 
@@ -39,11 +38,6 @@ CATEGORIES = (
     "Administrative",
 )
 
-# Keyword tables are read to the driver to build one expression; past this
-# many distinct keywords the rule table is not the small lookup it should be.
-MAX_KEYWORDS = 20_000
-
-
 @dataclass(frozen=True)
 class KeywordRules:
     """Keyword rules in the order they are tried.
@@ -60,11 +54,8 @@ class KeywordRules:
         rows = (
             keyword_rules.where(F.col("keyword").isNotNull() & (F.col("keyword") != ""))
             .select("priority", "category", F.lower("keyword").alias("keyword"))
-            .limit(MAX_KEYWORDS + 1)
             .collect()
         )
-        if len(rows) > MAX_KEYWORDS:
-            raise ValueError(f"keyword_rules holds more than {MAX_KEYWORDS} keyword rows")
         order: dict = {}
         for r in rows:
             key = (r["priority"], r["category"])
@@ -92,22 +83,9 @@ def literal_pattern(words) -> str:
     return "|".join("".join(ch if ch.isalnum() else "\\" + ch for ch in w) for w in words)
 
 
-# Categories with up to this many keywords are tested with plain substring
-# searches (the fastest test); larger ones with one regular expression, which
-# keeps the generated code small.
-SUBSTRING_TESTS_MAX = 48
-
-
 def _contains_any(lowered: Column, words) -> Column:
     """True when the lower-cased text contains any of ``words`` (already lower case)."""
-    if not words:
-        return F.lit(False)
-    if len(words) > SUBSTRING_TESTS_MAX:
-        return lowered.rlike(literal_pattern(words))
-    cond = lowered.contains(words[0])
-    for w in words[1:]:
-        cond = cond | lowered.contains(w)
-    return cond
+    return lowered.rlike(literal_pattern(words)) if words else F.lit(False)
 
 
 def keyword_category(text: Column, rules: KeywordRules, lowered: Column | None = None) -> Column:
@@ -167,31 +145,10 @@ def exact_rules(expense_type_rules: DataFrame) -> DataFrame:
     )
 
 
-def exact_lookup(expense_type_rules: DataFrame, name: str = "category") -> DataFrame:
-    """The exact mapping as a broadcast side, de-duplicated on the driver when it is small.
-
-    The rule table is read once without a shuffle; above the broadcast limit
-    the de-duplication runs in Spark and the join shuffles instead.
-    """
-    rows = expense_type_rules.select("department", "expense_type", "category") \
-        .limit(BROADCAST_ROW_LIMIT + 1).collect()
-    if len(rows) > BROADCAST_ROW_LIMIT:
-        return exact_rules(expense_type_rules).withColumnRenamed("category", name)
-    best: dict = {}
-    for r in rows:
-        key = (r["department"], r["expense_type"])
-        if key not in best or r["category"] < best[key]:
-            best[key] = r["category"]
-    spark = expense_type_rules.sparkSession
-    table = spark.createDataFrame([(d, e, c) for (d, e), c in best.items()],
-                                  f"department string, expense_type string, {name} string")
-    return F.broadcast(table)
-
-
 def with_exact_category(ledger: DataFrame, expense_type_rules: DataFrame,
                         name: str = "exact_category") -> DataFrame:
     """Left-join the exact mapping; rows without a match get null in ``name``."""
-    return ledger.join(exact_lookup(expense_type_rules, name), ["department", "expense_type"], "left")
+    return ledger.join(exact_rules(expense_type_rules).withColumnRenamed("category", name), ["department", "expense_type"], "left")
 
 
 def classify(ledger: DataFrame, keyword_rules: DataFrame,
@@ -224,7 +181,7 @@ def classify(ledger: DataFrame, keyword_rules: DataFrame,
 
 def exact_lookup_tier(ledger: DataFrame, expense_type_rules: DataFrame) -> DataFrame:
     """Ledger rows whose (department, expense_type) has an exact mapping."""
-    return ledger.join(exact_lookup(expense_type_rules), ["department", "expense_type"], "inner").select(
+    return ledger.join(exact_rules(expense_type_rules), ["department", "expense_type"], "inner").select(
         "file_id", "line_no", "department", "expense_type", "category")
 
 

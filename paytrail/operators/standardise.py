@@ -21,7 +21,6 @@ from paytrail.functions.text import (
     parse_day_month_year,
     text_or_empty,
 )
-from paytrail.operators.joins import broadcast_if_small
 from paytrail.sources import manifest
 from paytrail.sources.tables import SpendSource
 
@@ -97,7 +96,7 @@ def feed_lines(lines: DataFrame, files: DataFrame, layout) -> DataFrame:
 def parsed_lines(source: SpendSource, files: DataFrame | None = None) -> DataFrame:
     """All lines of loadable files, parsed, with their raw cells; nothing dropped."""
     if files is None:
-        files = broadcast_if_small(manifest.loaded_files(source.files, source.layouts))
+        files = manifest.loaded_files(source.files, source.layouts)
     parts = [feed_lines(source.lines[lay.department], files, lay) for lay in source.layouts]
     out = parts[0]
     for part in parts[1:]:

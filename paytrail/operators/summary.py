@@ -25,15 +25,14 @@ _K = "_one"
 def _with_totals(agg: DataFrame, rows: str = "transactions", spend: str | None = "spend") -> DataFrame:
     """Add whole-ledger totals (``_all_rows``, ``_all_spend``) to every row of a grouped aggregate.
 
-    The totals are window sums over the aggregate itself (one row per group),
-    so the ledger is read once; the aggregate is small (bounded by the number
-    of groups), which makes a single window partition cheap.
+    The totals are scalar subqueries over the aggregate: they are summed in
+    parts, so no task gathers all groups.
     """
-    whole = Window.partitionBy()
-    out = agg.withColumn("_all_rows", F.coalesce(F.sum(rows).over(whole), F.lit(0)).cast("long"))
+    total = agg.agg(F.coalesce(F.sum(rows), F.lit(0)).cast("long")).scalar()
+    out = agg.withColumn("_all_rows", total)
     if spend is not None:
-        out = out.withColumn("_all_spend",
-                             F.coalesce(F.sum(spend).over(whole), F.lit(0)).cast(MONEY))
+        total = agg.agg(F.coalesce(F.sum(spend), F.lit(0)).cast(MONEY)).scalar()
+        out = out.withColumn("_all_spend", total)
     return out
 
 
@@ -94,9 +93,9 @@ def top_per_group(df: DataFrame, group: str, key: str, n: int = TOP_N) -> DataFr
 def top_suppliers_per_department(ledger: DataFrame, n: int = TOP_N) -> DataFrame:
     agg = spend_by(ledger, ["department", "supplier"])
     w = Window.partitionBy("department").orderBy(F.desc("spend"), F.asc("supplier"))
-    dept_spend = F.sum("spend").over(Window.partitionBy("department")).cast(MONEY)
-    top = agg.withColumn("_dept_spend", dept_spend).withColumn(
-        "rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
+    totals = agg.groupBy("department").agg(F.sum("spend").cast(MONEY).alias("_dept_spend"))
+    top = agg.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
+    top = top.join(totals, "department")
     return top.select(
         "department", "rank", "supplier", "transactions", "spend",
         pct_or_zero(F.col("spend"), F.col("_dept_spend")).alias("pct_of_department_spend"))

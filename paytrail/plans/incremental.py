@@ -32,7 +32,6 @@ from pyspark.sql import types as T
 
 from paytrail.operators import anomalies as an
 from paytrail.operators import standardise as st
-from paytrail.operators.joins import broadcast_if_small
 from paytrail.session import checkpoint_root
 from paytrail.sources import manifest
 from paytrail.sources.tables import RuleSet, SpendSource
@@ -88,9 +87,8 @@ class DeliveryLog:
         if not commits:
             return None
         files = self.applied_files(commits)
-        current = broadcast_if_small(
-            manifest.current_file_versions(files.select("file_id", "path", "published_at"))
-            .select("file_id"))
+        current = manifest.current_file_versions(
+            files.select("file_id", "path", "published_at")).select("file_id")
         rows = self.spark.read.parquet(*[f"{c['folder']}/ledger" for c in commits])
         return rows.join(current, "file_id", "left_semi")
 
@@ -137,7 +135,7 @@ class DeliveryLog:
         batch_files = source.files.where(F.col("file_id").isin(ids))
         batch_files.write.parquet(f"{folder}/files")
         files = self.spark.read.parquet(f"{folder}/files")
-        loadable = broadcast_if_small(manifest.loadable_files(files, source.layouts))
+        loadable = manifest.loadable_files(files, source.layouts)
         rows = st.keep_valid(st.parsed_lines(
             SpendSource(files=files, lines=source.lines, layouts=source.layouts), loadable))
         rows.select(*st.LEDGER_COLUMNS).write.parquet(f"{folder}/ledger")

@@ -57,7 +57,7 @@ def rules_of(spark: SparkSession, source_dir: str) -> RuleSet:
 def check_rules(spark: SparkSession, ledger: DataFrame, rules: RuleSet) -> None:
     """Raise ``RuleViolation`` when the rule tables fail their integrity checks."""
     found = qa.rule_integrity(spark, ledger, rules.keyword_rules, rules.expense_type_rules,
-                              rules.payment_limits).limit(20).collect()
+                              rules.payment_limits).collect()
     if found:
         listed = ", ".join(f"{r['violation']}: {r['subject']}" for r in found)
         raise RuleViolation(f"rule tables fail integrity checks: {listed}")
@@ -208,9 +208,9 @@ def expense_type_catalogue(spark: SparkSession, source_dir: str) -> DataFrame:
         .withColumn("_near", F.lit(True))
     )
     out = (
-        types.join(F.broadcast(exact), ["department", "expense_type"], "left")
+        types.join(exact, ["department", "expense_type"], "left")
         .withColumn("_folded", F.lower(strip_unicode(F.col("expense_type"))))
-        .join(F.broadcast(folded), ["department", "_folded"], "left")
+        .join(folded, ["department", "_folded"], "left")
     )
     near = F.col("mapped_category").isNull() & F.coalesce(F.col("_near"), F.lit(False))
     return out.select("department", "expense_type", "transactions", "total_spend",
@@ -298,10 +298,10 @@ def threshold_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     ledger = staged_ledger(spark, source_dir, "calibration")
     calib = exact_quantiles(ledger, ["department"], "amount", {"limit": 0.95}, median=False).select(
         "department", F.col("limit").alias("recalibrated_limit"))
-    limits = F.broadcast(rules.payment_limits.select(
-        "department", F.col("high_payment_limit").alias("current_limit")))
-    both = limits.join(F.broadcast(calib), "department")
-    counts = ledger.join(F.broadcast(both), "department").groupBy("department").agg(
+    limits = rules.payment_limits.select(
+        "department", F.col("high_payment_limit").alias("current_limit"))
+    both = limits.join(calib, "department")
+    counts = ledger.join(both, "department").groupBy("department").agg(
         F.count_if(F.col("amount") > F.col("current_limit")).alias("flagged_now"),
         F.count_if(F.col("amount") > F.col("recalibrated_limit")).alias("flagged_recalibrated"),
     )

@@ -28,7 +28,6 @@ from paytrail.sources.tables import SpendSource
 # Splits a CSV line at commas outside double quotes.
 _CSV_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 _BOM = "\ufeff"
-_MAX_HEADER_GROUPS = 10_000
 
 
 def _header_cells(line):
@@ -88,8 +87,6 @@ def read_landing(spark: SparkSession, root: str, layouts=DEFAULT_LAYOUTS,
     for r in rows:
         layout = _layout_for(r["folder"], r["header"], layouts)
         groups.setdefault((layout.department, tuple(r["header"])), []).append(r["_location"])
-    if len(groups) > _MAX_HEADER_GROUPS:
-        raise ValueError(f"more than {_MAX_HEADER_GROUPS} distinct headers below {root}")
     per_layout: dict = {lay.department: [] for lay in layouts}
     for (department, header), uris in groups.items():
         layout = next(lay for lay in layouts if lay.department == department)
@@ -137,7 +134,7 @@ def _read_group(spark: SparkSession, locations: list[str], header: list[str], la
     cells = [(F.col(by_name[layout.headers[field]]) if layout.headers[field] in by_name
               else F.lit(None).cast("string")).alias(column)
              for field, column in layout.columns.items()]
-    return raw.join(F.broadcast(starts), "_uri").select(
+    return raw.join(starts, "_uri").select(
         F.xxhash64("_uri").alias("file_id"),
         (F.col("_pos") - F.col("_start") + 1).alias("line_no"),
         *cells,

@@ -186,3 +186,22 @@ def test_supplier_based_classification(spark):
     got = {(r["line_no"]): (r["category"], r["method"])
            for r in cl.supplier_based_classification(df, rules_df).collect()}
     assert got == {1: ("IT", "supplier_name"), 4: ("Operations", "supplier_history")}
+
+
+def test_dates_and_amounts_must_fill_the_whole_cell(spark):
+    from paytrail.functions.text import parse_amount, parse_day_month_year
+
+    df = spark.createDataFrame([("01/02/0000", "30000\n"), ("01/02/2024", " 30000 ")], "d string, a string")
+    rows = df.select(parse_day_month_year(F.col("d")), parse_amount(F.col("a"))).collect()
+    assert tuple(rows[0]) == (None, None)
+    assert None not in tuple(rows[1])
+
+
+def test_csv_keeps_outer_white_space(spark, tmp_path):
+    from paytrail.sources.sinks import read_csv, write_csv
+
+    cells = [" AB1 2CD ", "  ", "", "\tx\t", None, 'a "b", c\n']
+    df = spark.createDataFrame([(i, c) for i, c in enumerate(cells)], "i int, c string")
+    write_csv(df, str(tmp_path / "out"))
+    back = read_csv(spark, str(tmp_path / "out"), df.schema).orderBy("i").collect()
+    assert [r.c for r in back] == cells

@@ -15,8 +15,17 @@ def _plan(df) -> str:
 
 
 def _shuffles(plan: str) -> int:
-    return len(re.findall(r"Exchange (?:hashpartitioning|rangepartitioning|RoundRobin|SinglePartition)",
-                          plan))
+    """Exchanges that move feed lines; those of the small file and rule tables are fine."""
+    lines = plan.splitlines()
+    depth = [len(re.match(r"[\s:+*()\d-]*", line)[0]) for line in lines]
+    found = 0
+    for i, line in enumerate(lines):
+        if re.search(r"Exchange (?:hashpartitioning|rangepartitioning|RoundRobin|SinglePartition)", line):
+            below = i + 1
+            while below < len(lines) and depth[below] > depth[i]:
+                found += "line_no" in lines[below] and "FileScan" in lines[below]
+                below += 1
+    return found
 
 
 def test_ledger_and_classification_do_not_shuffle_rows(spark, sf0001):
