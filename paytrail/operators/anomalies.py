@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paytrail.functions.text import fixed_decimals, share, whole_pounds
+from paytrail.functions.text import fixed_decimals, month_key, share, whole_pounds
 
 ANOMALY_COLUMNS = ["anomaly_type", "severity", "department", "supplier", "details",
                    "amount", "count"]
@@ -285,3 +285,40 @@ def high_payment_rate_by_month(ledger: DataFrame, payment_limits: DataFrame) ->
         )
         .withColumn("high_rate", share(F.col("high_payments"), F.col("transactions")))
     )
+
+
+def pattern_months(ledger: DataFrame, window_days: int = DUPLICATE_WINDOW_DAYS) -> DataFrame:
+    """Per duplicate pattern, the month in which it first shows.
+
+    That is the first date with a payment at most ``window_days`` after the one before
+    it. Windows run over one row per group and calendar day.
+    """
+    keys = ["department", "supplier", "amount"]
+    days = ledger.groupBy(*keys, "date").agg(F.count(F.lit(1)).alias("_payments"))
+    gap = F.datediff("date", F.lag("date").over(Window.partitionBy(*keys).orderBy("date")))
+    return (
+        days.withColumn("_gap", gap)
+        .where((F.col("_payments") > 1) | (F.col("_gap") <= window_days))
+        .groupBy(*keys).agg(month_key(F.min("date")).alias("month"))
+    )
+
+
+def month_counts(ledger: DataFrame, payment_limits: DataFrame) -> DataFrame:
+    """Anomalies per department and month; together as many as ``anomaly_feed`` has rows.
+
+    High payments count in the month of the payment and duplicate patterns in the month
+    in which they first show. Supplier concentrations judge all months together, so
+    their month is null.
+    """
+    one = F.lit(1).cast("long").alias("anomalies")
+    high = high_payment_rate_by_month(ledger, payment_limits).where("high_payments > 0")
+    patterns = pattern_months(ledger).select("department", "month", one)
+    totals = supplier_totals(ledger)
+    shares = concentration_spend(ledger, totals=totals).unionByName(
+        concentration_txn(ledger, totals=totals))
+    return (
+        high.select("department", "month", F.col("high_payments").alias("anomalies"))
+        .unionByName(patterns)
+        .unionByName(shares.select("department", F.lit(None).cast("string").alias("month"), one))
+        .groupBy("department", "month").agg(F.sum("anomalies").alias("anomalies"))
+    )

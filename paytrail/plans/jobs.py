@@ -9,13 +9,16 @@ table read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paytrail.operators import anomalies as an
 from paytrail.operators import approx, model_tier, trends
 from paytrail.operators import classify as cl
 from paytrail.operators import quality as qa
+from paytrail.operators import restatements as rs
 from paytrail.operators import standardise as st
 from paytrail.operators import summary as sm
 from paytrail.operators.quantiles import exact_quantiles
@@ -23,6 +26,7 @@ from paytrail.functions.text import share, strip_unicode
 from paytrail.sources.sinks import write_csv
 from paytrail.session import materialise, new_run_dir
 from paytrail.sources import manifest
+from paytrail.sources.landing import read_landing
 from paytrail.sources.tables import RuleSet, SpendSource, read_table
 
 
@@ -40,14 +44,20 @@ def ledger_of(spark: SparkSession, source_dir: str) -> DataFrame:
     return st.standardise(source(spark, source_dir))
 
 
-def staged_ledger(spark: SparkSession, source_dir: str, job: str) -> DataFrame:
-    """The ledger written once as Parquet in a fresh run folder, read back.
+def staged_ledger(spark: SparkSession, source_dir: str, job: str, columns: list[str]) -> DataFrame:
+    """The given ledger columns written once as Parquet in a fresh run folder, read back.
 
     Jobs that pass over the ledger several times (detectors, quantiles,
     profiles) read this columnar table instead of re-parsing the feed lines
-    on every pass; each pass then reads only the columns it needs.
+    on every pass. Columns that the job never reads are neither parsed nor written.
     """
-    return materialise(ledger_of(spark, source_dir), f"{new_run_dir(spark, job)}/ledger")
+    ledger = ledger_of(spark, source_dir).select(*columns)
+    return materialise(ledger, f"{new_run_dir(spark, job)}/ledger")
+
+
+PAYMENT_COLUMNS = ["file_id", "line_no", "department", "supplier", "date", "amount"]
+QUALITY_COLUMNS = ["department", "date", "amount", "supplier", "expense_type",
+                   "transaction_number", "description"]
 
 
 def rules_of(spark: SparkSession, source_dir: str) -> RuleSet:
@@ -71,7 +81,8 @@ def classified_of(spark: SparkSession, source_dir: str, exact_tier: bool = True)
 
 def anomalies_of(spark: SparkSession, source_dir: str) -> DataFrame:
     rules = rules_of(spark, source_dir)
-    return an.anomaly_feed(staged_ledger(spark, source_dir, "anomalies"), rules.payment_limits)
+    ledger = staged_ledger(spark, source_dir, "anomalies", PAYMENT_COLUMNS)
+    return an.anomaly_feed(ledger, rules.payment_limits)
 
 
 # -- ingest --------------------------------------------------------------------
@@ -102,6 +113,23 @@ def rejected_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return materialise(rejected, f"{new_run_dir(spark, 'ledger')}/quarantine")
 
 
+def restatement_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each restated file changed against the version it replaced."""
+    return rs.restatement_changes(source(spark, source_dir))
+
+
+def ingest_extracts(spark: SparkSession, root: str, encoding: str | Column = "utf-8") -> DataFrame:
+    """Load the CSV extracts below the folder ``root`` and write them as one ledger.
+
+    ``encoding`` is one name for all files, or a column that tells it from a file's
+    ``path``. Repeated payments are kept.
+    """
+    folder = new_run_dir(spark, "extracts")
+    landed = read_landing(spark, root, f"{folder}/lines", encoding=encoding)
+    ledger = st.standardise(landed).drop("file_id", "line_no")
+    return materialise(ledger, f"{folder}/ledger")
+
+
 def encoding_damage_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return st.encoding_damage_report(source(spark, source_dir))
 
@@ -269,9 +297,16 @@ def anomaly_type_severity(spark: SparkSession, source_dir: str) -> DataFrame:
     return an.type_severity_counts(anomalies_of(spark, source_dir))
 
 
+def department_month_anomaly_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Anomalies per department and month, to chart alerts over time."""
+    ledger = staged_ledger(spark, source_dir, "anomaly_months",
+                           ["department", "supplier", "date", "month", "amount"])
+    return an.month_counts(ledger, rules_of(spark, source_dir).payment_limits)
+
+
 def threshold_calibration(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each department's 95th-percentile payment (nearest rank) and its sample."""
-    ledger = staged_ledger(spark, source_dir, "calibration")
+    ledger = staged_ledger(spark, source_dir, "calibration", ["department", "date", "amount"])
     q = exact_quantiles(ledger, ["department"], "amount", {"limit": 0.95}, median=False)
     span = ledger.groupBy("department").agg(F.min("date").alias("first_date"),
                                             F.max("date").alias("last_date"))
@@ -284,7 +319,8 @@ def department_supplier_shares(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def duplicate_payment_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
-    return an.duplicate_payment_pairs(ledger_of(spark, source_dir))
+    return an.duplicate_payment_pairs(
+        staged_ledger(spark, source_dir, "payment_pairs", PAYMENT_COLUMNS))
 
 
 def high_payment_rate_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -295,7 +331,7 @@ def high_payment_rate_by_month(spark: SparkSession, source_dir: str) -> DataFram
 def threshold_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stored limits against limits recalibrated from the ledger, with the flags of each."""
     rules = rules_of(spark, source_dir)
-    ledger = staged_ledger(spark, source_dir, "calibration")
+    ledger = staged_ledger(spark, source_dir, "calibration", ["department", "amount"])
     calib = exact_quantiles(ledger, ["department"], "amount", {"limit": 0.95}, median=False).select(
         "department", F.col("limit").alias("recalibrated_limit"))
     limits = rules.payment_limits.select(
@@ -315,11 +351,25 @@ def threshold_drift(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- quality -------------------------------------------------------------------
 
 def quality_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
-    return qa.quality_metrics(staged_ledger(spark, source_dir, "quality"))
+    return qa.quality_metrics(staged_ledger(spark, source_dir, "quality", QUALITY_COLUMNS))
 
 
 def quality_findings(spark: SparkSession, source_dir: str) -> DataFrame:
-    return qa.quality_findings(staged_ledger(spark, source_dir, "quality"))
+    return qa.quality_findings(staged_ledger(spark, source_dir, "quality", QUALITY_COLUMNS))
+
+
+def ledger_validation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Validate the ledger and the raw lines tables as if each were offered as a ledger.
+
+    ``offered`` names the table; level and message are those of ``validate_ledger``.
+    """
+    src = source(spark, source_dir)
+    offered = {"standardise_ledger": materialise(
+        st.standardise(src), f"{new_run_dir(spark, 'validation')}/ledger")}
+    offered |= {lay.lines_table: src.lines[lay.department] for lay in src.layouts}
+    found = [qa.validate_ledger(table).select(F.lit(name).alias("offered"), "level", "message")
+             for name, table in offered.items()]
+    return reduce(DataFrame.unionByName, found)
 
 
 def null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -343,7 +393,7 @@ def description_quality(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def amount_statistics(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sm.amount_statistics(staged_ledger(spark, source_dir, "amounts"))
+    return sm.amount_statistics(staged_ledger(spark, source_dir, "amounts", ["amount"]))
 
 
 def supplier_cardinality(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -361,17 +411,18 @@ def ledger_overview_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quality_by_department(spark: SparkSession, source_dir: str) -> DataFrame:
-    return qa.quality_by_department(staged_ledger(spark, source_dir, "quality"))
+    return qa.quality_by_department(staged_ledger(spark, source_dir, "quality", QUALITY_COLUMNS))
 
 
 # -- summaries -----------------------------------------------------------------
 
 def overview(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sm.overview(staged_ledger(spark, source_dir, "amounts"))
+    columns = ["department", "supplier", "date", "amount"]
+    return sm.overview(staged_ledger(spark, source_dir, "overview", columns))
 
 
 def amount_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sm.amount_distribution(staged_ledger(spark, source_dir, "amounts"))
+    return sm.amount_distribution(staged_ledger(spark, source_dir, "amounts", ["amount"]))
 
 
 def top_departments(spark: SparkSession, source_dir: str) -> DataFrame:

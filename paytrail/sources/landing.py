@@ -2,140 +2,124 @@
 
 Extracts lie at any depth below the landing root; a file's department is its
 immediate parent folder (``HMRC/x.csv``, or Hive-style ``department=HMRC/x.csv``).
-Spark's multi-file CSV reader binds columns by position, which would silently
-misalign files whose headers are reordered, so the folder is read in two steps:
-
-1. every file's first line is read (text source, first block only) to build a
-   manifest of files and their header cells;
-2. the files are read again in groups that share one header, each group with
-   a schema named after that header, so columns bind by name.
-
-Every cell is kept as text, exactly as written. ``line_no`` counts data lines
-from 1 within each file. The result has the same shape as the ``spend_files``
-and lines tables, so every job runs on it unchanged.
+Headers differ from file to file in order and in extra columns, and so do encodings.
+Spark's CSV reader binds columns by position and takes one encoding, so each file is
+parsed by itself, in the task that reads it, and its cells are bound by header name.
+
+Files are parsed once, into a Parquet table that everything later reads. Every cell is
+kept as text, exactly as written; empty cells are null. ``line_no`` counts data lines
+from 1 within each file. The result has the same shape as the ``spend_files`` and
+lines tables, so every job runs on it unchanged.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import csv
+import io
+from collections.abc import Iterator
+from itertools import batched
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from paytrail.functions.text import parent_folder
-from paytrail.sources.layouts import DEFAULT_LAYOUTS
+from paytrail.session import materialise
+from paytrail.sources.layouts import DEFAULT_LAYOUTS, LAYOUT_FIELDS
 from paytrail.sources.tables import SpendSource
 
-# Splits a CSV line at commas outside double quotes.
-_CSV_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-_BOM = "\ufeff"
+ROWS_PER_BATCH = 10_000
+# Cells may be longer than the csv module's default limit.
+LONGEST_CELL = 2**31 - 1
+
+
+def _layout_for(folder: str, header: list[str], layouts):
+    """The folder's layout; for other folders the one whose headers the file has most of."""
+    for layout in layouts:
+        if layout.department == folder:
+            return layout
+    return max(layouts, key=lambda layout: len(set(layout.required_headers()) & set(header)))
+
+
+def _records(content: bytes, encoding: str) -> Iterator[list[str]]:
+    text = content.decode(encoding, errors="replace").removeprefix("\ufeff")
+    return (cells for cells in csv.reader(io.StringIO(text, newline="")) if cells)
 
 
-def _header_cells(line):
-    cells = F.split(F.regexp_replace(line, "^" + _BOM, ""), _CSV_SPLIT)
-    unquote = lambda c: F.regexp_replace(F.regexp_replace(c, r'^"(.*)"$', "$1"), '""', '"')
-    return F.transform(cells, unquote)
+def _parser(layouts):
+    """A function for ``mapInPandas``: files in; one row per header and per data line out."""
+    columns = ["file_id", "line_no", "feed", "header", *LAYOUT_FIELDS]
 
+    def parse_file(file_id: int, folder: str, encoding: str, content: bytes) -> Iterator[tuple]:
+        records = _records(content, encoding)
+        header = next(records, [])
+        layout = _layout_for(folder, header, layouts)
+        yield (file_id, 0, layout.department, header, *[None] * len(LAYOUT_FIELDS))
+        places = [header.index(name) if (name := layout.headers.get(field)) in header else None
+                  for field in LAYOUT_FIELDS]
+        for line_no, cells in enumerate(records, start=1):
+            fields = [cells[at] or None if at is not None and at < len(cells) else None
+                      for at in places]
+            yield (file_id, line_no, layout.department, None, *fields)
 
-def landing_manifest(spark: SparkSession, root: str, encoding: str = "utf-8") -> DataFrame:
-    """One row per CSV file below ``root``: file_id, path, file_name, header, encoding, published_at.
+    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        csv.field_size_limit(LONGEST_CELL)
+        for batch in batches:
+            for file in batch.itertuples(index=False):
+                for rows in batched(parse_file(*file), ROWS_PER_BATCH):
+                    yield pd.DataFrame(rows, columns=columns)
 
-    ``path`` is the file's full path; ``published_at`` its modification
-    time; ``file_id`` a stable 64-bit hash of the path.
+    return parse
+
+
+def landing_files(spark: SparkSession, root: str, encoding: str | Column = "utf-8") -> DataFrame:
+    """One row per CSV file below ``root``, with its bytes in ``content``.
+
+    ``path`` is the file's full path, ``published_at`` its modification time and
+    ``file_id`` a stable 64-bit hash of the path.
     """
-    root = root.rstrip("/")
-    lines = (
-        spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv")
-        .option("encoding", encoding).text(root)
-        .select("value", F.col("_metadata.file_path").alias("uri"),
-                F.col("_metadata.file_name").alias("file_name"),
-                F.col("_metadata.file_modification_time").alias("published_at"),
-                F.col("_metadata.file_block_start").alias("_block"),
-                F.monotonically_increasing_id().alias("_pos"))
-        .where(F.col("_block") == 0)
+    files = (
+        spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.csv").load(root)
     )
-    first = lines.groupBy("uri", "file_name", "published_at").agg(
-        F.min_by("value", "_pos").alias("_first"))
-    # File paths come percent-encoded; a Hive-style parent folder (key=value)
-    # is reduced to its value so the folder still names the department.
-    decoded = F.url_decode(F.replace(F.col("uri"), F.lit("+"), F.lit("%2B")))
-    path = F.regexp_replace(decoded, r"/[^/=]*=([^/]*)/([^/]*)$", "/$1/$2")
-    return first.select(
-        F.xxhash64("uri").alias("file_id"),
+    encoding = F.lit(encoding) if isinstance(encoding, str) else encoding
+    # A Hive-style parent folder (key=value) is reduced to its value so that the
+    # folder still names the department.
+    path = F.regexp_replace("path", r"/[^/=]*=([^/]*)/([^/]*)$", "/$1/$2")
+    return files.select(
+        F.xxhash64("path").alias("file_id"),
         path.alias("path"),
-        F.regexp_extract(decoded, r"[^/]*$", 0).alias("file_name"),
-        _header_cells(F.col("_first")).alias("header"),
-        F.lit(encoding).alias("encoding"),
-        F.col("published_at").cast("timestamp").alias("published_at"),
-        "uri",
-        decoded.alias("_location"),
+        F.regexp_extract("path", r"[^/]*$", 0).alias("file_name"),
+        encoding.alias("encoding"),
+        F.col("modificationTime").alias("published_at"),
+        "content",
     )
 
 
-def read_landing(spark: SparkSession, root: str, layouts=DEFAULT_LAYOUTS,
-                 encoding: str = "utf-8") -> SpendSource:
-    """The manifest and one lines table per feed layout, read from CSV files below ``root``.
+def read_landing(spark: SparkSession, root: str, table: str, layouts=DEFAULT_LAYOUTS,
+                 encoding: str | Column = "utf-8") -> SpendSource:
+    """The manifest and one lines table per feed layout, from the CSV files below ``root``.
 
-    A file goes to the lines table of its folder's layout; a file outside the
-    feed folders goes to the layout whose headers it carries most of.
+    ``table`` is a new folder for the parsed lines. ``encoding`` is one name for all
+    files, or a column that tells it from the file's ``path``; bytes invalid in it read
+    as U+FFFD, and a leading byte-order mark is dropped. A file goes to the lines table
+    of its folder's layout; a file outside the feed folders goes to the layout whose
+    headers it carries most of. A file is parsed whole by one task, and a task holds at most
+    ``spark.sql.files.maxPartitionBytes`` of files at once, or one larger file.
     """
-    manifest = landing_manifest(spark, root, encoding)
-    dept = parent_folder(F.col("path"))
-    files = manifest
-    # The manifest has one row per file, so the header groups are planned on the driver.
-    rows = manifest.select("file_id", "_location", "header", dept.alias("folder")).collect()
-    groups: dict = {}
-    for r in rows:
-        layout = _layout_for(r["folder"], r["header"], layouts)
-        groups.setdefault((layout.department, tuple(r["header"])), []).append(r["_location"])
-    per_layout: dict = {lay.department: [] for lay in layouts}
-    for (department, header), uris in groups.items():
-        layout = next(lay for lay in layouts if lay.department == department)
-        per_layout[department].append(_read_group(spark, uris, list(header), layout, encoding))
-    lines = {}
-    for lay in layouts:
-        parts = per_layout[lay.department]
-        if parts:
-            out = parts[0]
-            for p in parts[1:]:
-                out = out.unionByName(p)
-        else:
-            schema = T.StructType([T.StructField("file_id", T.LongType()),
-                                   T.StructField("line_no", T.LongType())]
-                                  + [T.StructField(c, T.StringType()) for c in lay.columns.values()])
-            out = spark.createDataFrame([], schema)
-        lines[lay.department] = out
-    return SpendSource(files=files.drop("uri", "_location"), lines=lines, layouts=layouts)
-
-
-def _layout_for(folder: str, header: list[str], layouts):
-    for lay in layouts:
-        if lay.department == folder:
-            return lay
-    return max(layouts, key=lambda lay: len(set(lay.required_headers()) & set(header)))
-
-
-def _read_group(spark: SparkSession, locations: list[str], header: list[str], layout,
-                encoding: str) -> DataFrame:
-    """Files sharing one header, read with columns bound by name, mapped to the layout's columns."""
-    names = [f"_c{i}" for i in range(len(header))]
-    schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-    raw = (
-        spark.read.schema(schema)
-        .options(header="true", multiLine="true", escape='"', quote='"', encoding=encoding,
-                 mode="PERMISSIVE")
-        .csv(locations)
-        .select("*", F.col("_metadata.file_path").alias("_uri"),
-                F.monotonically_increasing_id().alias("_pos"))
-    )
-    # multiLine files are read whole by one task, so a file's rows are contiguous
-    # and in order: line numbers are offsets from the file's first position.
-    starts = raw.groupBy("_uri").agg(F.min("_pos").alias("_start"))
-    by_name = dict(zip(header, names))
-    cells = [(F.col(by_name[layout.headers[field]]) if layout.headers[field] in by_name
-              else F.lit(None).cast("string")).alias(column)
-             for field, column in layout.columns.items()]
-    return raw.join(starts, "_uri").select(
-        F.xxhash64("_uri").alias("file_id"),
-        (F.col("_pos") - F.col("_start") + 1).alias("line_no"),
-        *cells,
-    )
+    files = landing_files(spark, root, encoding)
+    schema = ("file_id long, line_no long, feed string, header array<string>, "
+              + ", ".join(f"{field} string" for field in LAYOUT_FIELDS))
+    parsed = files.select("file_id", parent_folder(F.col("path")), "encoding", "content").mapInPandas(
+        _parser(layouts), schema)
+    landed = materialise(parsed, table)
+    headers = landed.where("line_no = 0").select("file_id", "header")
+    lines = {
+        layout.department: landed.where((F.col("line_no") > 0) & (F.col("feed") == layout.department))
+        .select("file_id", "line_no",
+                *[F.col(field).alias(column) for field, column in layout.columns.items()])
+        for layout in layouts
+    }
+    manifest = files.drop("content").join(headers, "file_id").select(
+        "file_id", "path", "file_name", "header", "encoding", "published_at")
+    return SpendSource(files=manifest, lines=lines, layouts=layouts)

@@ -7,9 +7,11 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
 from test_golden import DFT_CSV, HMRC_CSV, HOME_OFFICE_CSV, MISSING_HEADER_CSV
 
 from paytrail.operators import standardise as st
+from paytrail.plans.jobs import ingest_extracts
 from paytrail.session import new_run_dir
 from paytrail.sources import manifest
 from paytrail.sources.landing import read_landing
@@ -20,11 +22,21 @@ REORDERED_HMRC = """Amount,Supplier,Extra,Department family,Entity,Date,Expense
 """
 
 
-def _write(folder: str, rel: str, text: str) -> None:
+# Made-up damage: a byte-order mark, CRLF ends, a line break and doubled quotes in a cell,
+# outer spaces, and a last line of commas only.
+CRLF_DFT = (
+    "\ufeff £ ,Department Family,Entity,Date,Expense Type,Expense Area,Supplier,"
+    "Transaction No,Item Text,Postal Code\r\n"
+    '"£1,000.50",DfT, Rail ,05/02/2025,Fees,Roads,Café Ltd,W1,"Said ""go""\r\nthen left",\r\n'
+    ",,,,,,,,,\r\n"
+)
+
+
+def _write(folder: str, rel: str, text: str, encoding: str = "utf-8") -> None:
     path = os.path.join(folder, rel)
     os.makedirs(os.path.dirname(path), exist_ok=True)
-    with open(path, "w", encoding="utf-8") as fh:
-        fh.write(text)
+    with open(path, "wb") as fh:
+        fh.write(text.encode(encoding))
 
 
 def test_landing_folder_gives_the_golden_ledger(spark):
@@ -37,7 +49,7 @@ def test_landing_folder_gives_the_golden_ledger(spark):
     _write(root, "data/HMRC/broken.csv", MISSING_HEADER_CSV)
     _write(root, "data/HMRC/notes.txt", "not an extract")
 
-    src = read_landing(spark, root)
+    src = read_landing(spark, root, new_run_dir(spark, "test_landing_lines"))
     status = {r["file_name"]: r["status"] for r in manifest.file_status(src.files).collect()}
     assert status == {"hmrc 2025.csv": "loaded", "reordered.csv": "loaded",
                       "home office 2025.csv": "loaded", "dft 2025.csv": "loaded",
@@ -51,3 +63,23 @@ def test_landing_folder_gives_the_golden_ledger(spark):
     assert by_tx["T1"]["department"] == "DfT"
     lines = sorted(r["line_no"] for r in ledger if r["source_file"] == "hmrc 2025.csv")
     assert lines == [1, 2, 3, 4, 5, 6]
+
+
+def test_each_file_is_read_in_its_own_encoding(spark):
+    root = new_run_dir(spark, "test_landing")
+    _write(root, "utf-8/DfT/a.csv", CRLF_DFT)
+    _write(root, "western/DfT/b.csv", CRLF_DFT.removeprefix("\ufeff"), "windows-1252")
+    _write(root, "utf-8/HMRC/empty.csv", "")
+    encoding = F.when(F.col("path").contains("/western/"), "windows-1252").otherwise("utf-8")
+    rows = ingest_extracts(spark, root, encoding).orderBy("source_file").collect()
+    assert [r["source_file"] for r in rows] == ["a.csv", "b.csv"]
+    for row in rows:
+        assert (row["supplier"], str(row["amount"]), row["entity"]) == ("CAFÉ LTD", "1000.50", " Rail ")
+        assert row["description"] == 'Said "go"\r\nthen left'
+        assert row["postcode"] == ""
+
+
+def test_a_folder_without_loadable_files_gives_an_empty_ledger(spark):
+    root = new_run_dir(spark, "test_landing")
+    _write(root, "Cabinet Office/a.csv", HMRC_CSV)
+    assert ingest_extracts(spark, root).count() == 0
