@@ -119,6 +119,11 @@ class DeliveryLog:
         ]
         applied = 0
         seq = commits[-1]["seq"] + 1 if commits else 0
+        if len(pending) > batch_size:
+            source = self._land(source, pending)
+        if not pending and commits and payment_limits is not None:
+            if not self._anomaly_state(commits, payment_limits):
+                self._apply_batch(source, [], seq, commits, payment_limits)
         for start in range(0, len(pending), batch_size):
             if max_batches is not None and applied >= max_batches:
                 break
@@ -129,6 +134,27 @@ class DeliveryLog:
             applied += 1
         return applied
 
+    def _land(self, source: SpendSource, ids: list[int]) -> SpendSource:
+        """Write the lines of the given deliveries by file, so that a batch reads only its own."""
+        folder = f"{self.root}/landed/{uuid.uuid4().hex}"
+        landed = {}
+        for department, lines in source.lines.items():
+            path = f"{folder}/{department}"
+            lines.where(F.col("file_id").isin(ids)).repartition("file_id").write.partitionBy(
+                "file_id").parquet(path)
+            landed[department] = self.spark.read.schema(lines.schema).parquet(path)
+        return SpendSource(files=source.files, lines=landed, layouts=source.layouts)
+
+    def _anomaly_state(self, commits: list, payment_limits: DataFrame) -> str | None:
+        """Folder of the last batch's anomaly state, if that was built with these limits."""
+        if not commits or not commits[-1]["anomalies"]:
+            return None
+        state = f"{commits[-1]['folder']}/state"
+        stored = self.spark.read.parquet(f"{state}/limits")
+        limits = payment_limits.select(stored.columns)
+        changed = stored.exceptAll(limits).union(limits.exceptAll(stored))
+        return state if changed.isEmpty() else None
+
     def _apply_batch(self, source: SpendSource, ids: list[int], seq: int, commits: list,
                      payment_limits: DataFrame | None) -> None:
         folder = f"{self.root}/batches/{seq:09d}-{uuid.uuid4().hex[:8]}"
@@ -136,8 +162,10 @@ class DeliveryLog:
         batch_files.write.parquet(f"{folder}/files")
         files = self.spark.read.parquet(f"{folder}/files")
         loadable = manifest.loadable_files(files, source.layouts)
+        lines = {department: table.where(F.col("file_id").isin(ids))
+                 for department, table in source.lines.items()}
         rows = st.keep_valid(st.parsed_lines(
-            SpendSource(files=files, lines=source.lines, layouts=source.layouts), loadable))
+            SpendSource(files=files, lines=lines, layouts=source.layouts), loadable))
         rows.select(*st.LEDGER_COLUMNS).write.parquet(f"{folder}/ledger")
         anomalies_path = None
         if payment_limits is not None:
@@ -155,18 +183,21 @@ class DeliveryLog:
         supplier totals are updated by signed sums; duplicate groups are
         recomputed for the (department, supplier, amount) keys the rows carry.
         Concentration flags are read from the supplier totals, a table of one
-        row per supplier.
+        row per supplier. Without a state built with the same limits, everything
+        is computed anew.
         """
         keys = ["department", "supplier", "amount"]
         pending = {"seq": -1, "folder": folder, "file_ids": [], "anomalies": None}
-        before = self._current_ids(commits)
+        previous = self._anomaly_state(commits, payment_limits)
+        before = self._current_ids(commits if previous else [])
         after = self._current_ids(commits + [pending])
         all_rows = self._rows(commits + [pending])
         entered = all_rows.join(after.join(before, "file_id", "left_anti"), "file_id", "left_semi")
         left_ids = before.join(after, "file_id", "left_anti")
         left = all_rows.join(left_ids, "file_id", "left_semi")
         ledger = all_rows.join(after, "file_id", "left_semi")
-        previous = f"{commits[-1]['folder']}/state" if commits and commits[-1]["anomalies"] else None
+        payment_limits.select("department", "high_payment_limit").write.parquet(
+            f"{folder}/state/limits")
 
         high = an.high_payments(entered, payment_limits)
         if previous:
