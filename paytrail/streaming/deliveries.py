@@ -6,25 +6,26 @@ unioned into one stream of delivery events with a common envelope and
 processed by a single ``foreachBatch`` query, so every micro-batch sees files
 and lines in one consistent step:
 
-1. the batch's events are appended to the landing store (a new folder per
-   attempt);
-2. the job's derived table (ledger, quality profile, monthly trends, alerts or
-   duplicate-group state) is refreshed from everything landed so far and
-   written as a new version in the same folder;
+1. the batch's events are written to a new folder (one per attempt);
+2. lines whose file is known become ledger rows, and what the job keeps of them
+   is written beside the events; the other lines are written as waiting and are
+   tried again with the next batch;
 3. a commit record named by the batch id is written last.
 
+A micro-batch reads its own lines, those still waiting and the manifest, never the
+lines of earlier batches. What a job keeps carries the file id, so a superseded
+delivery's rows drop out when the job's table is read, and nothing is rewritten.
+
 A replayed batch whose commit exists is skipped, and folders without a commit
 are never read, so a restart from the streaming checkpoint neither loses nor
-double counts a delivery. The ledger is read merge-on-read: a line joins its
-file only once the file's row has landed (until then it is held in the
-landing store) and the newest delivery of a path replaces older ones, so
-superseded deliveries drop out of every derived table.
+double counts a delivery.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,7 @@ from paytrail.operators import quality as qa
 from paytrail.operators import standardise as st
 from paytrail.operators.summary import spend_by
 from paytrail.plans.incremental import log_root
+from paytrail.sources import manifest
 from paytrail.sources.layouts import DEFAULT_LAYOUTS, LAYOUT_FIELDS
 from paytrail.sources.tables import SpendSource, read_table
 
@@ -102,17 +104,29 @@ def events_to_source(events: DataFrame, layouts=DEFAULT_LAYOUTS) -> SpendSource:
     return SpendSource(files=files, lines=lines, layouts=layouts)
 
 
-class DeliveryStream:
-    """One streaming query over all delivery events, keeping a derived table current.
+@dataclass(frozen=True)
+class KeptTable:
+    """What a job keeps of the ledger rows that a micro-batch adds.
 
-    ``refresh(source, folder)`` receives everything landed so far and writes
-    the job's table below ``folder``; ``latest(name)`` reads the newest
-    committed version.
+    ``keep(ledger)`` returns rows of ``schema``, which includes ``file_id``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, layouts=DEFAULT_LAYOUTS):
+    name: str
+    schema: T.StructType | str
+    keep: Callable[[DataFrame], DataFrame]
+
+
+LEDGER = KeptTable("ledger", st.LEDGER_SCHEMA, lambda ledger: ledger)
+
+
+class DeliveryStream:
+    """One streaming query over all delivery events that adds to ``table``."""
+
+    def __init__(self, spark: SparkSession, root: str, table: KeptTable = LEDGER,
+                 layouts=DEFAULT_LAYOUTS):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.table = table
         self.layouts = layouts
 
     def events(self, source_dir: str) -> DataFrame:
@@ -125,6 +139,7 @@ class DeliveryStream:
         return out
 
     def commits(self) -> list:
+        """Committed micro-batches in order (one small record each)."""
         try:
             df = self.spark.read.schema(COMMIT).json(f"{self.root}/commits/*")
         except Exception as exc:
@@ -133,33 +148,36 @@ class DeliveryStream:
             raise
         return sorted(df.collect(), key=lambda r: r["batch_id"])
 
-    def landed(self, extra_folder: str | None = None) -> SpendSource:
-        folders = [c["folder"] for c in self.commits()]
-        if extra_folder:
-            folders.append(extra_folder)
-        if folders:
-            events = self.spark.read.schema(ENVELOPE).parquet(*[f"{f}/events" for f in folders])
-        else:
-            events = self.spark.createDataFrame([], ENVELOPE)
-        return events_to_source(events, self.layouts)
-
-    def _on_batch(self, refresh: Callable[[SpendSource, str], None]):
-        def handle(batch: DataFrame, batch_id: int) -> None:
-            if any(c["batch_id"] == batch_id for c in self.commits()):
-                return
-            folder = f"{self.root}/batches/{batch_id:09d}-{uuid.uuid4().hex[:8]}"
-            batch.write.parquet(f"{folder}/events")
-            refresh(self.landed(folder), folder)
-            record = self.spark.createDataFrame([(batch_id, folder)], COMMIT)
-            record.coalesce(1).write.mode("errorifexists").json(
-                f"{self.root}/commits/{batch_id:09d}")
-        return handle
-
-    def run(self, source_dir: str, refresh: Callable[[SpendSource, str], None],
-            processing_time: str | None = None):
+    def _read(self, folders: list[str], name: str, schema: T.StructType | str) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*[f"{f}/{name}" for f in folders])
+
+    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
+        commits = self.commits()
+        if any(c["batch_id"] == batch_id for c in commits):
+            return
+        earlier = [c["folder"] for c in commits]
+        folder = f"{self.root}/batches/{batch_id:09d}-{uuid.uuid4().hex[:8]}"
+        batch.write.parquet(f"{folder}/events")
+        arrived = self._read([folder], "events", ENVELOPE)
+        arrived.where(F.col("kind") == FILE_KIND).write.parquet(f"{folder}/files")
+
+        files = self._read([*earlier, folder], "files", ENVELOPE)
+        lines = arrived.where(F.col("kind") != FILE_KIND).unionByName(
+            self._read(earlier[-1:], "waiting", ENVELOPE))
+        ledger = st.standardise(events_to_source(files.unionByName(lines), self.layouts))
+        self.table.keep(ledger).write.parquet(f"{folder}/{self.table.name}")
+        lines.join(files.select("file_id"), "file_id", "left_anti").write.parquet(
+            f"{folder}/waiting")
+
+        record = self.spark.createDataFrame([(batch_id, folder)], COMMIT)
+        record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/commits/{batch_id:09d}")
+
+    def run(self, source_dir: str, processing_time: str | None = None):
         """Process the delivery streams; with no ``processing_time``, all available data, then stop."""
         writer = (self.events(source_dir).writeStream
-                  .foreachBatch(self._on_batch(refresh))
+                  .foreachBatch(self._on_batch)
                   .option("checkpointLocation", f"{self.root}/checkpoint"))
         if processing_time:
             return writer.trigger(processingTime=processing_time).start()
@@ -167,77 +185,81 @@ class DeliveryStream:
         query.awaitTermination()
         return query
 
-    def latest(self, name: str, schema: T.StructType) -> DataFrame:
-        commits = self.commits()
-        if not commits:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(f"{commits[-1]['folder']}/{name}")
-
-
-def _stream_table(spark: SparkSession, source_dir: str, job: str, name: str,
-                  build: Callable[[DataFrame], DataFrame], schema: T.StructType) -> DataFrame:
-    """Run the delivery stream for ``job``, refreshing table ``name`` = build(ledger) per batch."""
-    stream = DeliveryStream(spark, log_root(spark, source_dir, job))
+    def current(self) -> DataFrame:
+        """The kept rows of the newest delivery of every path."""
+        folders = [c["folder"] for c in self.commits()]
+        newest = manifest.current_file_versions(self._read(folders, "files", ENVELOPE))
+        rows = self._read(folders, self.table.name, self.table.schema)
+        return rows.join(newest.select("file_id"), "file_id", "left_semi")
 
-    def refresh(source: SpendSource, folder: str) -> None:
-        build(st.standardise(source)).write.parquet(f"{folder}/{name}")
 
-    stream.run(source_dir, refresh)
-    return stream.latest(name, schema)
+def _streamed(spark: SparkSession, source_dir: str, job: str, table: KeptTable) -> DataFrame:
+    """Take in all deliveries that ``job`` has not seen yet; returns its current rows."""
+    stream = DeliveryStream(spark, log_root(spark, source_dir, job), table)
+    stream.run(source_dir)
+    return stream.current()
 
 
-MONTHLY_SCHEMA = T.StructType([
-    T.StructField("department", T.StringType()), T.StructField("month", T.StringType()),
-    T.StructField("transactions", T.LongType()), T.StructField("spend", T.DecimalType(28, 2)),
-])
-GROUP_STATE_SCHEMA = T.StructType([
-    T.StructField("department", T.StringType()), T.StructField("supplier", T.StringType()),
-    T.StructField("amount", T.DecimalType(18, 2)), T.StructField("payments", T.LongType()),
-    T.StructField("dates", T.ArrayType(T.DateType())),
-])
+QUALITY_COLUMNS = ["file_id", "date", "amount", "supplier", "transaction_number", "description"]
+MONTHLY_SCHEMA = ("file_id long, department string, month string, transactions long,"
+                  " spend decimal(28,2)")
+GROUP_DAYS_SCHEMA = ("file_id long, department string, supplier string, amount decimal(18,2),"
+                     " date date, payments long")
 HIGH_SCHEMA = T.StructType([T.StructField("file_id", T.LongType()),
                             T.StructField("line_no", T.LongType())] + list(an.ANOMALY_SCHEMA.fields))
-QUALITY_SCHEMA = T.StructType(
-    [T.StructField(c, T.LongType()) for c in ("total_rows", "negative_amounts", "zero_amounts")]
-    + [T.StructField("min_date", T.DateType()), T.StructField("max_date", T.DateType())]
-    + [T.StructField(c, T.LongType()) for c in (
-        "unique_suppliers", "repeated_ids", "repeated_occurrences", "description_empty",
-        "description_short", "description_useful", "description_useful_corrected")]
-)
 
 
 def streaming_ledger_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Standardise the delivery streams into the ledger, written after every micro-batch."""
-    return _stream_table(spark, source_dir, "stream_ledger", "ledger", lambda led: led,
-                         st.LEDGER_SCHEMA)
+    """Standardise the delivery streams into the ledger, micro-batch by micro-batch."""
+    return _streamed(spark, source_dir, "stream_ledger", LEDGER)
 
 
 def streaming_quality_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The ledger's quality profile, refreshed after every micro-batch."""
-    return _stream_table(spark, source_dir, "stream_quality", "quality", qa.quality_metrics,
-                         QUALITY_SCHEMA)
+    """The ledger's quality profile over the current deliveries.
+
+    Distinct suppliers and repeated numbers cannot be added up from batches, so
+    the columns they need are kept and profiled when the result is read.
+    """
+    schema = T.StructType([st.LEDGER_SCHEMA[c] for c in QUALITY_COLUMNS])
+    table = KeptTable("profiled", schema, lambda ledger: ledger.select(*QUALITY_COLUMNS))
+    return qa.quality_metrics(_streamed(spark, source_dir, "stream_quality", table))
 
 
 def streaming_monthly_trends(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Monthly payments and net spend per department, late rows in their own month."""
-    return _stream_table(spark, source_dir, "stream_monthly", "monthly",
-                         lambda led: spend_by(led, ["department", "month"]), MONTHLY_SCHEMA)
+    """Monthly payments and net spend per department, late rows in their own month.
+
+    Kept as sums per file, so a restated file takes its old sums with it.
+    """
+    table = KeptTable("monthly", MONTHLY_SCHEMA,
+                      lambda ledger: spend_by(ledger, ["file_id", "department", "month"]))
+    return (_streamed(spark, source_dir, "stream_monthly", table)
+            .groupBy("department", "month")
+            .agg(F.sum("transactions").alias("transactions"),
+                 F.sum("spend").cast("decimal(28,2)").alias("spend")))
 
 
 def streaming_high_payments(spark: SparkSession, source_dir: str) -> DataFrame:
-    """High-payment alerts of the current deliveries; alerts of superseded files drop out."""
+    """High-payment alerts of the current deliveries; alerts of superseded files drop out.
+
+    A payment is judged once, by the limits in force when it arrives.
+    """
     limits = read_table(spark, source_dir, "payment_limits")
-    return _stream_table(spark, source_dir, "stream_high", "alerts",
-                         lambda led: an.high_payments(led, limits), HIGH_SCHEMA)
+    table = KeptTable("alerts", HIGH_SCHEMA, lambda ledger: an.high_payments(ledger, limits))
+    return _streamed(spark, source_dir, "stream_high", table)
 
 
 def streaming_duplicate_patterns(spark: SparkSession, source_dir: str) -> DataFrame:
     """Duplicate groups over deliveries arriving in any order.
 
-    The per-group state (payment count and distinct dates of each department,
-    supplier and amount) is written after every micro-batch; flags are read
-    from the newest state, so a late payment can create or change a flag.
+    Kept as payments per file, group and day. Flags are read from all of a group's
+    days, so a late payment can create or change one.
     """
-    state = _stream_table(spark, source_dir, "stream_duplicates", "group_state",
-                          an.duplicate_groups, GROUP_STATE_SCHEMA)
-    return an.duplicate_patterns_from_groups(state)
+    keys = ["department", "supplier", "amount"]
+    table = KeptTable("group_days", GROUP_DAYS_SCHEMA,
+                      lambda ledger: ledger.groupBy("file_id", *keys, "date").agg(
+                          F.count(F.lit(1)).alias("payments")))
+    groups = (_streamed(spark, source_dir, "stream_duplicates", table)
+              .groupBy(*keys)
+              .agg(F.sum("payments").alias("payments"),
+                   F.array_sort(F.collect_set("date")).alias("dates")))
+    return an.duplicate_patterns_from_groups(groups)
