@@ -111,3 +111,12 @@ def month_key(date_col: Column) -> Column:
 def parent_folder(path_col: Column) -> Column:
     """The immediate parent folder of a '/'-separated path ('' at the top level)."""
     return F.regexp_extract(path_col, r"([^/]*)/[^/]*$", 1)
+
+
+def company_name(supplier: Column) -> Column:
+    """One spelling of a company's legal name: 'A & B LTD.' and 'A AND B LIMITED' are the same.
+
+    Only '&', punctuation, spacing and LTD are evened out; other legal forms stay apart.
+    """
+    words = F.regexp_replace(F.replace(supplier, F.lit("&"), F.lit(" AND ")), r"[^\p{L}\p{N}]+", " ")
+    return F.trim(F.regexp_replace(words, r"(?<![^ ])LTD(?![^ ])", "LIMITED"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paytrail.functions.text import pct_or_zero, share
+from paytrail.functions.text import company_name, pct_or_zero, share
 from paytrail.operators.anomalies import MONEY
 from paytrail.operators.classify import UNCATEGORISED
 from paytrail.operators.quantiles import exact_quantiles
@@ -295,3 +295,24 @@ def top_anomalies(anomalies: DataFrame, n: int = TOP_N) -> DataFrame:
     top = anomalies.orderBy(*order).limit(n)
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int")).select(
         "rank", "anomaly_type", "severity", "department", "supplier", "amount", "details")
+
+
+def supplier_register(ledger: DataFrame) -> DataFrame:
+    """One row per company across departments, with the spellings and departments it appears under.
+
+    The sets hold distinct names and are built before the shuffle, so a company with a
+    third of all payments sends no more rows than any other.
+    """
+    return (
+        ledger.withColumn("company", company_name(F.col("supplier")))
+        .where(F.col("company") != "")
+        .groupBy("company")
+        .agg(
+            F.array_sort(F.collect_set("supplier")).alias("suppliers"),
+            F.array_sort(F.collect_set("department")).alias("departments"),
+            F.min("date").alias("first_date"),
+            F.max("date").alias("last_date"),
+            F.count(F.lit(1)).alias("transactions"),
+            F.sum("amount").cast(MONEY).alias("spend"),
+        )
+    )

@@ -151,6 +151,12 @@ def supplier_name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def supplier_register(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The register of companies across departments, written as a table."""
+    register = sm.supplier_register(ledger_of(spark, source_dir))
+    return materialise(register, f"{new_run_dir(spark, 'supplier_register')}/register")
+
+
 def late_postings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ledger rows dated before the month their file reports, per department and lag.
 

@@ -35,6 +35,20 @@ def test_approx_quantiles_rank_error(spark, sf001):
             assert below <= q * n + 0.01 * n and at_or_below >= q * n - 0.01 * n
 
 
+def test_estimated_limits_stay_near_their_rank(spark, sf001):
+    amounts = {}
+    for r in jobs.ledger_of(spark, sf001).select("department", "amount").collect():
+        amounts.setdefault(r["department"], []).append(r["amount"])
+    limits = {r["department"]: r for r in jobs.approx_threshold_calibration(spark, sf001).collect()}
+    assert limits.keys() == amounts.keys()
+    for department, values in amounts.items():
+        n, limit = len(values), limits[department]["limit"]
+        wanted = int((n - 1) * 0.95 + 0.5)
+        assert limits[department]["sample_rows"] == n and limit in values
+        assert sum(v < limit for v in values) <= wanted + 0.005 * n
+        assert sum(v <= limit for v in values) - 1 >= wanted - 0.005 * n
+
+
 def test_approx_top_suppliers_guarantees(spark, sf001):
     ledger = jobs.ledger_of(spark, sf001)
     exact = {(r["department"], r["supplier"]): r["count"]
