@@ -129,6 +129,21 @@ def test_changed_questions_are_found_if_values_agree(spark, folder):
     assert decontamination.find_leaks(docs.limit(0), bench, folder + "e").count() == 0
 
 
+def test_long_passages_are_found_beside_edits_and_other_text(spark, folder):
+    item = (
+        "The miller took the cart along the river and sold the flour at the old market. "
+        "The baker saw the cart near the bridge and asked the miller about the price of the flour. "
+        "The answer was short."
+    )
+    edited = item.replace("near the bridge", "near a bridge")
+    cut = item[: item.index("The answer")] + "In winter nobody came."
+    other = "The baker saw the cart near the bridge. In winter nobody came."
+    docs = _docs(spark, [(1, edited), (2, cut), (3, other)])
+    bench = spark.createDataFrame([(1, item)], "item_id long, text string")
+    found = decontamination.find_leaks(docs, bench, folder).collect()
+    assert {r.doc_id: r.matched_words for r in found} == {1: 22, 2: 34}
+
+
 def test_near_duplicates_match_all_pairs(spark, folder):
     rows = _texts() + [(500 + i, f"{LONG} {i}") for i in range(30)]
     got = simhash.near_duplicate_groups(_docs(spark, rows), folder, shard_size=8).collect()
