@@ -144,6 +144,20 @@ def test_long_passages_are_found_beside_edits_and_other_text(spark, folder):
     assert {r.doc_id: r.matched_words for r in found} == {1: 22, 2: 34}
 
 
+def test_exact_copies_of_any_item_are_found(spark, folder):
+    items = [
+        "What is 17 plus 25?",
+        "Add 3 5 7 9 11 13 15 and 17 now",
+        "Anna Berta Carla Doris Emil Frida Gustav Hanna Ida Jakob Karl Lena Mona Nora Otto",
+        "Minutes later, who had left the big house?",
+    ]
+    rows = [(10 * n + k, "so 5 " * k + item + " he said") for n, item in enumerate(items) for k in range(7)]
+    docs = _docs(spark, rows + [(100, "What is 18 plus 25?"), (101, "")])
+    bench = spark.createDataFrame([*enumerate(items), (9, " ?")], "item_id long, text string")
+    found = decontamination.find_leaks(docs, bench, folder).collect()
+    assert {r.doc_id: r.item_ids for r in found} == {i: [i // 10] for i, _ in rows}
+
+
 def test_near_duplicates_match_all_pairs(spark, folder):
     rows = _texts() + [(500 + i, f"{LONG} {i}") for i in range(30)]
     got = simhash.near_duplicate_groups(_docs(spark, rows), folder, shard_size=8).collect()
