@@ -3,12 +3,13 @@
 Groups of pieces are packed by best-fit decreasing. For each group a lower bound on
 the number of sequences is taken from dual feasible functions; a group that meets its
 bound is certified and done. The others hand the pieces of their unfilled sequences to
-new, mixed groups, which are packed again, until every group is certified or one group
-holds all that is left.
+new, mixed groups of the same size, which are packed again for as long as that saves
+sequences. What then remains above the bound is logged.
 """
 
 from __future__ import annotations
 
+import logging
 import zlib
 from collections.abc import Iterator
 
@@ -19,16 +20,22 @@ from pyspark.sql import functions as F
 
 from paytrail.llm.encoding import shared_encoder
 
+_log = logging.getLogger(__name__)
+
 PIECE_SCHEMA = "piece int, start long, length long, ids_crc32 long"
 
 
 def lower_bound(sizes: np.ndarray, capacity: int) -> int:
-    """Fewest sequences that any packing of ``sizes`` can need.
+    """Fewest sequences that any packing of ``sizes`` can need."""
+    return _bound_of_counts(np.bincount(sizes, minlength=capacity + 1), capacity)
+
+
+def _bound_of_counts(count: np.ndarray, capacity: int) -> int:
+    """The lower bound for ``count[s]`` pieces of every size ``s``.
 
     The best bound of two families of dual feasible functions: one ignores pieces under
     ``a`` and rounds those over ``capacity - a`` up, the other rounds to k-ths.
     """
-    count = np.bincount(sizes, minlength=capacity + 1)
     size = np.arange(capacity + 1)
     total = int(count @ size)
     best = -(-total // capacity)
@@ -122,7 +129,7 @@ def pack_pieces(
         F.lit(0).cast("long").alias("offset"),
     )
     rest = pieces.where(F.col("length") < capacity)
-    left, step = rest.count(), 0
+    left, step, needed, previous = rest.count(), 0, None, None
     while left:
         groups = -(-left // group_size)
         base = step << 56
@@ -144,9 +151,29 @@ def pack_pieces(
             pack, f"{types}, sequence_id long, offset long, unfilled boolean"
         ).write.parquet(f"{work_dir}/{step}")
         packed = spark.read.parquet(f"{work_dir}/{step}")
+        made = _sequences(packed)
+        if needed is not None and made >= needed:  # nothing saved: the packing before stays
+            done = done.union(previous)
+            _log_gap(pieces, done, capacity)
+            break
         done = done.union(packed.where("not unfilled").drop("unfilled"))
-        rest = packed.where("unfilled").select(*columns)
-        before, left, step = left, rest.count(), step + 1
-        if left * 2 > before:  # little was settled: larger groups leave less room unused
-            group_size *= 2
+        previous = packed.where("unfilled").drop("unfilled")
+        rest = previous.select(*columns)
+        left, needed, step = rest.count(), _sequences(previous), step + 1
     return done
+
+
+def _sequences(packed: DataFrame) -> int:
+    """Number of sequences; each has one piece at its start."""
+    return packed.where(F.col("offset") == 0).count()
+
+
+def _log_gap(pieces: DataFrame, packed: DataFrame, capacity: int) -> None:
+    count = np.zeros(capacity + 1, np.int64)
+    for length, pieces_of_it in pieces.groupBy("length").count().collect():
+        count[length] = pieces_of_it
+    _log.warning(
+        "packed into %d sequences; the lower bound is %d",
+        _sequences(packed),
+        _bound_of_counts(count, capacity),
+    )

@@ -291,6 +291,17 @@ def test_packing_is_gapless_and_near_its_bound(spark, folder):
     assert (rows[rows.piece > 0].length == 64).all()
 
 
+def test_packing_groups_stay_small_where_gaps_cannot_be_filled(spark, folder, caplog):
+    rnd = random.Random(9)
+    sizes = [(i, 6 * rnd.randint(2, 7)) for i in range(600)]
+    pieces = spark.createDataFrame(sizes, "doc_id long, length long")
+    rows = packing.pack_pieces(pieces, folder, 64, group_size=40).toPandas()
+    assert sorted(rows.doc_id) == list(range(600))
+    assert rows.groupby("sequence_id").length.sum().max() <= 64
+    assert rows.groupby(rows.sequence_id // 2**28).size().max() <= 80
+    assert f"packed into {rows.sequence_id.nunique()} sequences" in caplog.text
+
+
 def test_lower_bound_never_exceeds_a_packing():
     rnd = np.random.default_rng(8)
     for _ in range(100):
