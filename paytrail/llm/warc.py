@@ -28,6 +28,11 @@ BUNDLE_BYTES = 32 * 1024 * 1024
 INDEX_SCHEMA = "record_id string, bundle string, frame int, place long, length long"
 
 
+def payload_digest(payload: bytes) -> str:
+    """SHA-1 of a payload in base 32, as the headers give it."""
+    return base64.b32encode(hashlib.sha1(payload).digest()).decode()
+
+
 def record(page_id: str, url: str, payload: bytes, digest: str, refers_to: str | None) -> bytes:
     """One WARC record; a revisit names the response it equals and carries no payload."""
     head = [
@@ -163,7 +168,7 @@ def write_archive(
         for batch in batches:
             for row in batch.itertuples(index=False):
                 payload = row.html.encode("utf-8", "surrogatepass")
-                digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+                digest = payload_digest(payload)
                 refers_to = None if pd.isna(row.refers_to) else str(row.refers_to)
                 content = record(str(row.id), row.url, payload, digest, refers_to)
                 held.append((str(row.id), content))
@@ -184,7 +189,8 @@ def read_archive(index: DataFrame) -> DataFrame:
     """Every record of the bundles that ``index`` names, read from the files.
 
     Returns ``record_id``, ``record_type``, ``refers_to``, ``url``, ``payload_digest``,
-    ``payload_bytes`` and ``payload`` (null for revisits).
+    ``payload_bytes`` and ``payload`` (null for revisits). A response whose payload differs
+    from the digest or length in its header is an error.
     """
     frames = index.select("bundle", "frame").distinct()
 
@@ -207,12 +213,18 @@ def read_archive(index: DataFrame) -> DataFrame:
 
 def _fields(head: dict[str, str], payload: bytes) -> dict:
     revisit = head["WARC-Type"] == "revisit"
+    digest, length = head["WARC-Payload-Digest"][5:], int(head["WARC-Payload-Length"])
+    if not revisit:
+        stated = digest, length
+        digest, length = payload_digest(payload), len(payload)
+        if (digest, length) != stated:
+            raise ValueError(f"the payload of {head['WARC-Record-ID']} is damaged")
     return {
         "record_id": head["WARC-Record-ID"][10:-1],
         "record_type": head["WARC-Type"],
         "refers_to": head["WARC-Refers-To"][10:-1] if revisit else None,
         "url": head["WARC-Target-URI"],
-        "payload_digest": head["WARC-Payload-Digest"][5:],
-        "payload_bytes": int(head["WARC-Payload-Length"]),
+        "payload_digest": digest,
+        "payload_bytes": length,
         "payload": None if revisit else payload,
     }

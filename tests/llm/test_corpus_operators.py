@@ -279,6 +279,16 @@ def test_archives_give_back_pages_and_single_records(spark, folder):
     assert head["WARC-Record-ID"] == "<urn:page:4>" and payload.decode() == "é" * 200_000
 
 
+def test_damaged_payloads_are_refused():
+    # The damage is made up for the test.
+    whole = warc.record("1", "u", b"some payload", warc.payload_digest(b"some payload"), None)
+    fields = [warc._fields(*r) for r in warc.read_records(whole)]
+    assert fields[0]["payload_bytes"] == 12
+    for damaged in (whole.replace(b"some pay", b"same pay"), whole[:-8]):
+        with pytest.raises(ValueError, match="damaged"):
+            [warc._fields(*r) for r in warc.read_records(damaged)]
+
+
 def test_packing_is_gapless_and_near_its_bound(spark, folder):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     pieces = packing.cut_documents(_docs(spark, _texts()), path, 2, 64)
