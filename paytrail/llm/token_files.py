@@ -3,7 +3,7 @@
 Each shard holds whole documents in id order. Frequent pairs of neighbouring symbols
 are replaced by new symbols, again and again, so the shard becomes a short symbol
 sequence plus one rule per new symbol. No rule reaches across two documents, and every
-rule's expanded length is stored, so a document, or any part of it, is decoded without
+rule's expanded length is known, so a document, or any part of it, is decoded without
 expanding what lies before it.
 """
 
@@ -23,10 +23,9 @@ from pyspark.sql import functions as F
 from paytrail.llm.encoding import shared_encoder
 from paytrail.llm.files import open_file, write_file
 
-MAGIC = b"RPTOK001"
+MAGIC = b"RPTOK002"
 SHARD_TOKENS = 4_000_000
-MAX_RULES = 16_000
-MIN_COUNT = 64
+MIN_COUNT = 32
 _HEAD = struct.Struct("<8sIIIII")
 
 
@@ -47,9 +46,9 @@ class Shard:
 
 
 def _frequent_pairs(
-    left: np.ndarray, right: np.ndarray, free: np.ndarray, room: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Up to ``room`` of the most frequent pairs, their places and the pair at each place.
+    left: np.ndarray, right: np.ndarray, free: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All frequent pairs, their counts, their places and the pair at each place.
 
     Pairs are left * 2**32 + right, in rising order. A hashed count first sets aside the
     places whose pair cannot be frequent.
@@ -58,16 +57,18 @@ def _frequent_pairs(
     slot = (key * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(44)).astype(np.int64)
     maybe = np.flatnonzero((np.bincount(slot, minlength=1 << 20) >= MIN_COUNT)[slot])
     pairs, pair, count = np.unique(key[maybe], return_inverse=True, return_counts=True)
-    chosen = np.argsort(-count, kind="stable")[:room]
-    chosen = np.sort(chosen[count[chosen] >= MIN_COUNT])
+    chosen = np.flatnonzero(count >= MIN_COUNT)
     number = np.full(len(pairs), -1, np.int64)
     number[chosen] = np.arange(len(chosen))
     hit = number[pair] >= 0
-    return pairs[chosen], free[maybe[hit]], number[pair[hit]]
+    return pairs[chosen], count[chosen], free[maybe[hit]], number[pair[hit]]
 
 
-def compress(doc_ids: list[int], docs: list[np.ndarray], rounds: int = 6) -> Shard:
-    """Build a shard's grammar; every document needs at least one token."""
+def compress(doc_ids: list[int], docs: list[np.ndarray]) -> Shard:
+    """Build a shard's grammar, until no pair is frequent.
+
+    Every document needs at least one token.
+    """
     sizes = np.array([len(d) for d in docs], np.int64)
     symbols = np.concatenate(docs).astype(np.uint32)
     last = np.zeros(len(symbols), bool)  # the symbol ends a document
@@ -75,18 +76,24 @@ def compress(doc_ids: list[int], docs: list[np.ndarray], rounds: int = 6) -> Sha
     first_rule = int(symbols.max()) + 1
     rules: list[np.ndarray] = []
     lengths = np.ones(first_rule, np.int64)
-    for _ in range(rounds):
-        made = len(lengths) - first_rule
+    while True:
         free = np.flatnonzero(~last[:-1])
-        room = (MAX_RULES - made) // 2 + 1
-        pairs, place, rule = _frequent_pairs(symbols[:-1], symbols[1:], free, room)
-        if not len(pairs) or made >= MAX_RULES:
+        pairs, count, place, rule = _frequent_pairs(symbols[:-1], symbols[1:], free)
+        if not len(pairs):
             break
-        # In a run of overlapping pairs every second one is replaced.
+        # Of overlapping pairs the more frequent goes first; in a run of equals every second one.
+        weight = count[rule]
+        touch = np.diff(place) == 1
+        beaten = np.zeros(len(place), bool)
+        beaten[1:] = touch & (weight[:-1] > weight[1:])
+        beaten[:-1] |= touch & (weight[1:] > weight[:-1])
+        place, rule = place[~beaten], rule[~beaten]
         run_start = np.concatenate(([True], np.diff(place) > 1))
         order = np.arange(len(place))
         keep = (order - np.maximum.accumulate(np.where(run_start, order, 0))) % 2 == 0
         place, rule = place[keep], rule[keep]
+        used, rule = np.unique(rule, return_inverse=True)
+        pairs = pairs[used]
         symbols[place] = (len(lengths) + rule).astype(np.uint32)
         last[place] = last[place + 1]
         stay = np.ones(len(symbols), bool)
@@ -133,22 +140,36 @@ def read_tokens(shard: Shard, doc: int, start: int, stop: int) -> np.ndarray:
     return expand(shard, begin + first, min(begin + last, end))[start - skipped : stop - skipped]
 
 
+def _pack(symbols: np.ndarray, width: int) -> bytes:
+    """The lower two bytes of all symbols, then their higher bits, one plane after another."""
+    planes = [np.packbits((symbols >> bit & 1).astype(bool)).tobytes() for bit in range(16, width)]
+    return (symbols & 0xFFFF).astype("<u2").tobytes() + b"".join(planes)
+
+
+def _unpack(data: bytes, place: int, count: int, width: int) -> tuple[np.ndarray, int]:
+    """Symbols stored by ``_pack`` at ``place``, and the place behind them."""
+    symbols = np.frombuffer(data, "<u2", count, place).astype(np.uint32)
+    place += 2 * count
+    for bit in range(16, width):
+        plane = np.frombuffer(data, np.uint8, -(-count // 8), place)
+        symbols |= np.unpackbits(plane, count=count).astype(np.uint32) << np.uint32(bit)
+        place += len(plane)
+    return symbols, place
+
+
 def to_bytes(shard: Shard) -> bytes:
-    """The shard's file; symbols take two bytes each where they fit."""
-    width = 2 if shard.first_rule + len(shard.rules) <= 1 << 16 else 4
+    """The shard's file; each symbol takes as many bits as the largest needs, 16 at least."""
+    width = max(16, (shard.first_rule + len(shard.rules) - 1).bit_length())
     head = _HEAD.pack(
         MAGIC, len(shard.doc_ids), len(shard.rules), len(shard.symbols), shard.first_rule, width
     )
-    return head + b"".join(
-        part.astype(kind).tobytes()
-        for part, kind in (
-            (shard.doc_ids, "<i8"),
-            (shard.doc_tokens, "<u4"),
-            (shard.doc_symbols, "<u4"),
-            (shard.rules, "<u4"),
-            (shard.lengths, "<u4"),
-            (shard.symbols, f"<u{width}"),
-        )
+    return (
+        head
+        + shard.doc_ids.astype("<i8").tobytes()
+        + shard.doc_tokens.astype("<u4").tobytes()
+        + shard.doc_symbols.astype("<u4").tobytes()
+        + _pack(shard.rules.ravel(), width)
+        + _pack(shard.symbols, width)
     )
 
 
@@ -159,19 +180,16 @@ def from_bytes(data: bytes) -> Shard:
         raise ValueError("not a token file")
     place = _HEAD.size
     parts = []
-    for count, kind in (
-        (docs, "<i8"),
-        (docs, "<u4"),
-        (docs, "<u4"),
-        (2 * rules, "<u4"),
-        (rules, "<u4"),
-        (symbols, f"<u{width}"),
-    ):
-        parts.append(np.frombuffer(data, kind, count, place))
+    for kind in ("<i8", "<u4", "<u4"):
+        parts.append(np.frombuffer(data, kind, docs, place))
         place += parts[-1].nbytes
-    ids, tokens, starts, pairs, lengths, sequence = parts
+    pairs, place = _unpack(data, place, 2 * rules, width)
+    sequence, _ = _unpack(data, place, symbols, width)
     pairs = pairs.reshape(-1, 2).astype(np.int64)
-    return Shard(ids, tokens, starts, first_rule, pairs, lengths.astype(np.int64), sequence)
+    lengths = [1] * first_rule
+    for left, right in pairs.tolist():  # a rule is built on earlier ones
+        lengths.append(lengths[left] + lengths[right])
+    return Shard(*parts, first_rule, pairs, np.array(lengths[first_rule:], np.int64), sequence)
 
 
 def write_token_files(

@@ -224,6 +224,16 @@ def test_any_part_of_a_document_decodes_alone():
                 assert token_files.read_tokens(shard, i, a, b).tolist() == doc[a:b].tolist()
 
 
+def test_no_frequent_pair_is_left_in_a_token_file():
+    rnd = np.random.default_rng(7)
+    phrases = [rnd.integers(0, 5000, 200) for _ in range(30)]
+    docs = [phrases[i % 30].astype(np.uint32) for i in range(30 * 40)]
+    shard = token_files.compress(list(range(len(docs))), docs)
+    assert len(shard.symbols) == len(docs)
+    shard = token_files.from_bytes(token_files.to_bytes(shard))
+    assert (token_files.expand(shard, 0, len(docs)) == np.concatenate(docs)).all()
+
+
 def test_repeats_match_a_plain_search(spark, folder):
     rows = _texts()
     got = {r.doc_id: r for r in suffixes.remove_repeats(_docs(spark, rows).repartition(4), folder).collect()}
