@@ -108,6 +108,12 @@ def month_key(date_col: Column) -> Column:
     return F.date_format(date_col, "yyyy-MM")
 
 
+def file_month(name: Column) -> Column:
+    """First day of the month that a file name like 'HMRC Mar 2025.csv' gives, else null."""
+    stamp = F.regexp_extract(name, r"\b([A-Z][a-z]{2}) ([0-9]{4})\b", 0)
+    return F.try_to_date(F.concat(F.lit("01 "), stamp), "dd MMM yyyy")
+
+
 def parent_folder(path_col: Column) -> Column:
     """The immediate parent folder of a '/'-separated path ('' at the top level)."""
     return F.regexp_extract(path_col, r"([^/]*)/[^/]*$", 1)

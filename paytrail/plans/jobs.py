@@ -22,7 +22,11 @@ from paytrail.operators import restatements as rs
 from paytrail.operators import standardise as st
 from paytrail.operators import summary as sm
 from paytrail.operators.quantiles import exact_quantiles
-from paytrail.functions.text import share, strip_unicode
+from paytrail.operators.model_requests import classification_requests as requests_for
+from paytrail.operators import publication as pb
+from paytrail.operators.refunds import refund_matches as match_refunds
+from paytrail.operators.watchlist import supplier_watchlist as watch_suppliers
+from paytrail.functions.text import file_month, share, strip_unicode
 from paytrail.sources.sinks import write_csv
 from paytrail.session import materialise, new_run_dir
 from paytrail.sources import manifest
@@ -130,6 +134,16 @@ def ingest_extracts(spark: SparkSession, root: str, encoding: str | Column = "ut
     return materialise(ledger, f"{folder}/ledger")
 
 
+def publication_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For which months each department has published usable files."""
+    return pb.publication_coverage(source(spark, source_dir))
+
+
+def spend_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How each month's known spend changed as files and restatements came out."""
+    return pb.spend_revisions(source(spark, source_dir))
+
+
 def encoding_damage_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return st.encoding_damage_report(source(spark, source_dir))
 
@@ -164,9 +178,8 @@ def late_postings(spark: SparkSession, source_dir: str) -> DataFrame:
     is file month minus payment month. Only rows with a positive lag count.
     """
     ledger = ledger_of(spark, source_dir)
-    stamp = F.regexp_extract("source_file", r"\b([A-Z][a-z]{2}) ([0-9]{4})\b", 0)
-    file_month = F.try_to_date(F.concat(F.lit("01 "), stamp), "dd MMM yyyy")
-    lag = (F.year(file_month) - F.year("date")) * 12 + F.month(file_month) - F.month("date")
+    reported = file_month(F.col("source_file"))
+    lag = (F.year(reported) - F.year("date")) * 12 + F.month(reported) - F.month("date")
     return (
         ledger.withColumn("lag_months", lag.cast("int"))
         .where(F.col("lag_months") > 0)
@@ -272,6 +285,14 @@ def classification_change_report(spark: SparkSession, source_dir: str) -> DataFr
     )
 
 
+def classification_requests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Requests for a category where the rules find none, also written as JSON lines to send."""
+    folder = new_run_dir(spark, "classification_requests")
+    requests = materialise(requests_for(classified_of(spark, source_dir)), f"{folder}/requests")
+    requests.write.json(f"{folder}/requests_json")
+    return requests
+
+
 # -- anomalies -----------------------------------------------------------------
 
 def high_payments(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -329,6 +350,20 @@ def duplicate_payment_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
         staged_ledger(spark, source_dir, "payment_pairs", PAYMENT_COLUMNS))
 
 
+def refund_matches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The payment that each refund reverses, if one is open."""
+    return match_refunds(staged_ledger(spark, source_dir, "refunds", PAYMENT_COLUMNS))
+
+
+def supplier_watchlist(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Suppliers with any warning sign, one row each, written as a table."""
+    folder = new_run_dir(spark, "supplier_watchlist")
+    ledger = materialise(ledger_of(spark, source_dir).select(*PAYMENT_COLUMNS, "month"),
+                         f"{folder}/ledger")
+    return materialise(watch_suppliers(ledger, rules_of(spark, source_dir).payment_limits),
+                       f"{folder}/watchlist")
+
+
 def high_payment_rate_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     rules = rules_of(spark, source_dir)
     return an.high_payment_rate_by_month(ledger_of(spark, source_dir), rules.payment_limits)

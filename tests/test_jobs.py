@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paytrail.operators import model_tier
-from paytrail.plans import incremental, jobs, run
+from paytrail.plans import incremental, jobs, report, run
 from paytrail.session import new_run_dir
 from paytrail.sources.tables import RuleSet, SpendSource
 from paytrail.streaming import deliveries
@@ -120,8 +120,9 @@ def test_stats_json_round_trip(spark, sf0001):
 
 def test_briefing_text_holds_the_document(spark, sf0001):
     text = run.briefing_inputs(spark, sf0001).collect()[0]["briefing"]
-    head, _, body = text.partition("Statistics (JSON):\n")
-    assert head and json.loads(body)["overview"]["total_transactions"] > 0
+    assert text.startswith(report.BRIEFING_INSTRUCTIONS)
+    body = text[len(report.BRIEFING_INSTRUCTIONS):]
+    assert json.loads(body)["overview"]["total_transactions"] > 0
     per_dept = run.briefing_inputs_per_department(spark, sf0001).collect()
     assert sorted(r["department"] for r in per_dept) == ["DfT", "HMRC", "Home Office"]
 
