@@ -20,6 +20,7 @@ from paytrail.llm import (
     language,
     licences,
     packing,
+    periods,
     quality,
     simhash,
     suffixes,
@@ -167,3 +168,25 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
         F.col("lang_score").alias("score"),
         F.col("lang_rejected").alias("rejected"),
     )
+
+
+def periodic_digests(docs: DataFrame) -> DataFrame:
+    """Number of periodic stretches, the longest one, and digests of all and of what is left.
+
+    Of equally long ones the first counts, then the one with the smaller period.
+    ``exponent_milli`` is how often its period fits, in thousandths.
+    """
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r.start, r.length, r.period))
+    listed = F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), "")
+    longest = F.array_min(F.transform("runs", lambda r: F.struct(-r.length, r.start, r.period, r.length)))
+    found = periods.find_periodic_text(docs).withColumn("longest", longest)
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        F.col("longest.start").alias("start"),
+        F.col("longest.length").alias("length"),
+        F.col("longest.period").alias("period"),
+        F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"),
+        F.sha2("folded_text", 256).alias("collapsed_sha256"),
+    )
