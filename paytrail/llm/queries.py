@@ -19,6 +19,7 @@ from paytrail.llm import (
     decontamination,
     language,
     licences,
+    neighbours,
     packing,
     periods,
     quality,
@@ -190,3 +191,10 @@ def periodic_digests(docs: DataFrame) -> DataFrame:
         F.sha2(listed, 256).alias("runs_sha256"),
         F.sha2("folded_text", 256).alias("collapsed_sha256"),
     )
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest other embeddings of every twentieth one, by id."""
+    vectors = read_table(spark, folder, "embeddings")
+    queries = vectors.where("vec_id % 20 = 0")
+    return neighbours.nearest_vectors(vectors, queries, new_run_dir(spark, "nearest_embeddings"))

@@ -19,15 +19,16 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
 import zstandard as zstd
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paytrail.llm.files import few_rows_per_batch
+
 LENGTH = 50
 ANCHOR = 16
 PACK_BYTES = 4 * 1024 * 1024
@@ -329,18 +330,6 @@ def earlier_strings(runs: list[bytes]) -> list[np.ndarray]:
     return np.split(mask[order], np.cumsum(np.bincount(run, minlength=len(runs)))[:-1])
 
 
-@contextmanager
-def _few_rows_per_batch(spark: SparkSession) -> Iterator[None]:
-    """Packs are large rows, so Arrow batches must hold few of them."""
-    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    usual = spark.conf.get(name)
-    spark.conf.set(name, "8")
-    try:
-        yield
-    finally:
-        spark.conf.set(name, usual)
-
-
 def remove_repeats(
     docs: DataFrame,
     work_dir: str,
@@ -375,7 +364,7 @@ def remove_repeats(
         if ids:
             yield pd.DataFrame({"pack": [number], "content": [join_pack(ids, texts)], "size": size})
 
-    with _few_rows_per_batch(spark):
+    with few_rows_per_batch(spark):
         rows.where("doc_id is not null").mapInPandas(
             pack, "pack long, content binary, size long"
         ).write.parquet(f"{work_dir}/packs")
