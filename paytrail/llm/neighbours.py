@@ -4,8 +4,8 @@
    vectors, turns what is left by a random rotation and keeps only the signs, packed, with
    two numbers per vector: one that makes the estimate of an inner product unbiased and one
    that bounds its error.
-2. Queries meet every block. Estimates from the bits choose ``k`` vectors, whose true
-   inner products set a floor; of the others, only those whose estimate plus error bound
+2. Queries meet every block. The ``k``-th largest true inner product among the vectors with
+   the best estimates is a floor; of the others, only those whose estimate plus error bound
    reaches the floor are compared in full.
 3. The best of all blocks are put together for each query.
 
@@ -26,8 +26,11 @@ from paytrail.llm.files import few_rows_per_batch
 
 BLOCK_BYTES = 8 * 1024 * 1024
 QUERY_BYTES = 1024 * 1024
-# An estimate is further off than this many standard errors in one of 100 cases.
-ERROR_BOUND = 2.6
+# An estimate is too low by more than this many standard errors in 3 of 100 cases, and only
+# vectors at the very edge of the result are lost by that.
+ERROR_BOUND = 1.9
+# So many times ``k`` vectors with the best estimates set the floor.
+LIKELY = 10
 QUERIES_AT_ONCE = 256
 
 
@@ -72,16 +75,23 @@ class Block:
         norms = np.linalg.norm(queries, axis=1)
         for query_id, query, estimate, norm in zip(ids, queries, estimates, norms):
             estimate[self.ids == query_id] = -np.inf
-            chosen = np.flatnonzero(estimate > -np.inf)
-            if len(chosen) > k:
-                likely = np.argpartition(-estimate, k - 1)[:k]
-                floor = (self.vectors[likely] * query).sum(axis=1).min()
-                reach = estimate + ERROR_BOUND * norm * self.error
-                reach[likely] = np.maximum(floor, estimate[likely])
-                chosen = np.flatnonzero(reach >= floor)
-            scores = (self.vectors[chosen] * query).sum(axis=1)
-            best = np.lexsort((self.ids[chosen], -scores))[:k]
-            yield self.ids[chosen[best]].tolist(), scores[best].tolist()
+            likely = np.arange(len(estimate))
+            if len(likely) > LIKELY * k:
+                likely = np.argpartition(-estimate, LIKELY * k)[: LIKELY * k]
+            likely = likely[estimate[likely] > -np.inf]
+            scores = self.scores(likely, query)
+            if len(likely) == LIKELY * k:
+                floor = np.partition(scores, -k)[-k]
+                estimate[likely] = -np.inf
+                others = np.flatnonzero(estimate >= floor - ERROR_BOUND * norm * self.error)
+                likely = np.concatenate((likely, others))
+                scores = np.concatenate((scores, self.scores(others, query)))
+            best = np.lexsort((self.ids[likely], -scores))[:k]
+            yield self.ids[likely[best]].tolist(), scores[best].tolist()
+
+    def scores(self, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
+        """True inner products, added up in one order so that copies are equal to the last bit."""
+        return (self.vectors[rows] * query).sum(axis=1)
 
 
 def usable_vectors(table: DataFrame, id_col: str, vector_col: str) -> DataFrame:
