@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from paytrail.llm import (
     chat,
+    collocations,
     decontamination,
     language,
     licences,
@@ -198,3 +199,10 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     vectors = read_table(spark, folder, "embeddings")
     queries = vectors.where("vec_id % 20 = 0")
     return neighbours.nearest_vectors(vectors, queries, new_run_dir(spark, "nearest_embeddings"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of every language whose words belong together most."""
+    return collocations.mine_phrases(
+        read_table(spark, folder, "documents"), new_run_dir(spark, "phrase_collocations")
+    )
