@@ -278,7 +278,7 @@ def mine_phrases(
         f"{work_dir}/packs")
     totals = packs.groupBy("lang").agg(F.sum("n").alias("n"))
     size = packs.agg(F.sum("tokens")).first()[0] or 0
-    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // BUCKET_TOKENS)
+    buckets = size // BUCKET_TOKENS + 1
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -18,6 +18,7 @@ What a pack sends grows with its distinct strings, however many documents share
 from __future__ import annotations
 
 import hashlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -299,19 +300,25 @@ def earlier_strings(runs: list[bytes]) -> list[np.ndarray]:
 
     Bit j of a row's mask stands for the string that starts j bytes before the anchor.
     """
-    rows = list(merge_runs(runs))
-    same = np.fromiter((r[0] for r in rows), np.int64, len(rows))
-    size = np.fromiter((len(r[1]) for r in rows), np.int64, len(rows))
-    doc = np.fromiter((r[3] for r in rows), np.int64, len(rows))
-    run = np.fromiter((r[4] for r in rows), np.int64, len(rows))
-    width = np.fromiter((len(r[2]) for r in rows), np.int64, len(rows))
-    before = np.frombuffer(b"".join(r[2].ljust(_SPAN, b"\0") for r in rows), np.uint8)
+    # Column by column, as the rows themselves would take many times their size.
+    sames, sizes, widths, docs, origins = (array(kind) for kind in "BBBqi")
+    texts = bytearray()
+    for known, suffix, text, doc_id, origin in merge_runs(runs):
+        sames.append(known)
+        sizes.append(len(suffix))
+        widths.append(len(text))
+        docs.append(doc_id)
+        origins.append(origin)
+        texts += text.ljust(_SPAN, b"\0")
+    same, size, width = (np.array(column, np.int16) for column in (sames, sizes, widths))
+    doc, run = np.array(docs, np.int64), np.array(origins, np.int64)
+    before = np.frombuffer(texts, np.uint8)
     before = before.reshape(-1, _SPAN)
-    mask = np.zeros(len(rows), np.uint64)
+    mask = np.zeros(len(doc), np.uint64)
     # Rows alone with their anchor have nothing to compare.
     near = np.append(same[1:], 0) >= ANCHOR
     use = np.flatnonzero(near | (same >= ANCHOR))
-    left = np.zeros(len(rows), np.int64)  # equal for equal text before the anchor
+    left = np.zeros(len(doc), np.int64)  # equal for equal text before the anchor
     for back in range(_SPAN):
         if back:
             use = use[width[use] >= back]
@@ -320,7 +327,7 @@ def earlier_strings(runs: list[bytes]) -> list[np.ndarray]:
         fits = use[size[use] >= LENGTH - back]
         if not len(fits):
             continue
-        group = np.cumsum(same < LENGTH - back)[fits] * (len(rows) + 1) + left[fits]
+        group = np.cumsum(same < LENGTH - back)[fits] * (len(doc) + 1) + left[fits]
         groups, inverse = np.unique(group, return_inverse=True)
         least = np.full(len(groups), np.iinfo(np.int64).max)
         np.minimum.at(least, inverse, doc[fits])
