@@ -76,11 +76,16 @@ def compress(doc_ids: list[int], docs: list[np.ndarray]) -> Shard:
     first_rule = int(symbols.max()) + 1
     rules: list[np.ndarray] = []
     lengths = np.ones(first_rule, np.int64)
+    # Counts of old pairs only fall, so a rare pair stays rare: after the first round only
+    # frequent pairs that were left over and pairs with a new symbol are looked at.
+    fresh = np.ones(len(symbols), bool)
     while True:
-        free = np.flatnonzero(~last[:-1])
+        free = np.flatnonzero(fresh[:-1] & ~last[:-1])
         pairs, count, place, rule = _frequent_pairs(symbols[:-1], symbols[1:], free)
         if not len(pairs):
             break
+        fresh[:] = False
+        fresh[place] = True
         # Of overlapping pairs the more frequent goes first; in a run of equals every second one.
         weight = count[rule]
         touch = np.diff(place) == 1
@@ -96,9 +101,11 @@ def compress(doc_ids: list[int], docs: list[np.ndarray]) -> Shard:
         pairs = pairs[used]
         symbols[place] = (len(lengths) + rule).astype(np.uint32)
         last[place] = last[place + 1]
+        fresh[place] = True
+        fresh[np.maximum(place, 1) - 1] = True
         stay = np.ones(len(symbols), bool)
         stay[place + 1] = False
-        symbols, last = symbols[stay], last[stay]
+        symbols, last, fresh = symbols[stay], last[stay], fresh[stay]
         new = np.stack([pairs >> np.uint64(32), pairs & np.uint64(0xFFFFFFFF)], 1).astype(np.int64)
         rules.append(new)
         lengths = np.concatenate([lengths, lengths[new].sum(1)])
