@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -23,6 +25,7 @@ _PIECE_WITHOUT_SPACE = re.compile(f"{_WORD}|[^{_SPACE}]+")
 # the others, in order, as those from 256 on.
 _HIDDEN_BYTES = [*range(33), *range(127, 161), 173]
 _BYTE_CHARACTERS = {byte: 256 + i for i, byte in enumerate(_HIDDEN_BYTES)}
+_SPACE_CHARACTER = chr(_BYTE_CHARACTERS[32])
 
 
 class PieceEncoder:
@@ -54,9 +57,11 @@ class PieceEncoder:
         for piece in pieces:
             if _PLAIN_WORD.fullmatch(piece):
                 word = piece.lower() if self._folds else piece
-                word = word.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
-                ids = [token.id for token in tokenize(word)]
-                self._known[piece] = np.array(ids, np.uint32).tobytes()
+                if not word.isascii():
+                    word = word.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
+                elif word[0] == " ":
+                    word = _SPACE_CHARACTER + word[1:]
+                self._known[piece] = array("I", [token.id for token in tokenize(word)]).tobytes()
             else:
                 others.append(piece)
         pieces = others
@@ -92,7 +97,7 @@ class PieceEncoder:
             split = [self._pieces(t or "") for t in texts[start : start + 256]]
             if len(self._known) > self._cached:
                 self._known.clear()
-            self._learn(list({p for pieces in split for p in pieces if p not in self._known}))
+            self._learn(list(set(chain.from_iterable(split)).difference(self._known)))
             get = self._known.__getitem__
             done += [np.frombuffer(b"".join(map(get, p)), np.uint32) for p in split]
         return done

@@ -50,18 +50,36 @@ def _frequent_pairs(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """All frequent pairs, their counts, their places and the pair at each place.
 
-    Pairs are left * 2**32 + right, in rising order. A hashed count first sets aside the
-    places whose pair cannot be frequent.
+    Pairs are left * 2**32 + right, in rising order. They are counted in hashed slots; only
+    pairs that share their slot with another are sorted.
     """
     key = left[free].astype(np.uint64) << np.uint64(32) | right[free]
-    slot = (key * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(44)).astype(np.int64)
-    maybe = np.flatnonzero((np.bincount(slot, minlength=1 << 20) >= MIN_COUNT)[slot])
-    pairs, pair, count = np.unique(key[maybe], return_inverse=True, return_counts=True)
-    chosen = np.flatnonzero(count >= MIN_COUNT)
-    number = np.full(len(pairs), -1, np.int64)
-    number[chosen] = np.arange(len(chosen))
-    hit = number[pair] >= 0
-    return pairs[chosen], count[chosen], free[maybe[hit]], number[pair[hit]]
+    bits = max(1, len(key).bit_length() - 1)
+    slot = (key * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - bits)).astype(np.int64)
+    slot_count = np.bincount(slot, minlength=1 << bits)
+    maybe = np.flatnonzero((slot_count >= MIN_COUNT)[slot])
+    key, slot = key[maybe], slot[maybe]
+    owner = np.zeros(1 << bits, np.uint64)
+    owner[slot] = key
+    alone = slot_count >= MIN_COUNT
+    alone[slot[owner[slot] != key]] = False
+
+    mixed = np.flatnonzero(~alone[slot])
+    others, other, count = np.unique(key[mixed], return_inverse=True, return_counts=True)
+    single, several = np.flatnonzero(alone), np.flatnonzero(count >= MIN_COUNT)
+    pairs = np.concatenate((owner[single], others[several]))
+    counts = np.concatenate((slot_count[single], count[several]))
+    order = np.argsort(pairs)
+    rank = np.empty(len(order), np.int64)
+    rank[order] = np.arange(len(order))
+    of_slot = np.full(1 << bits, -1, np.int32)
+    of_slot[single] = rank[: len(single)]
+    of_other = np.full(len(others), -1, np.int32)
+    of_other[several] = rank[len(single) :]
+    number = of_slot[slot]
+    number[mixed] = of_other[other]
+    hit = number >= 0
+    return pairs[order], counts[order], free[maybe[hit]], number[hit]
 
 
 def compress(doc_ids: list[int], docs: list[np.ndarray]) -> Shard:
