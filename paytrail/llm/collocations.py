@@ -278,6 +278,7 @@ def mine_phrases(
         f"{work_dir}/packs")
     totals = packs.groupBy("lang").agg(F.sum("n").alias("n"))
     size = packs.agg(F.sum("tokens")).first()[0] or 0
+    # A pack may send a row to every bucket, so there are no more than the text needs.
     buckets = size // BUCKET_TOKENS + 1
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
