@@ -7,9 +7,26 @@ is linear in the edges; nothing but two counts reaches the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+EDGES_PER_TASK = 100_000
+
+
+@contextmanager
+def _tasks_for(spark: SparkSession, edges: int) -> Iterator[None]:
+    """Shuffles inside have as many partitions as the edges need, the usual number at most."""
+    name = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(name)
+    spark.conf.set(name, str(min(int(usual), edges // EDGES_PER_TASK + 1)))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, usual)
+
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest node around it."""
@@ -39,9 +56,9 @@ def connected_components(links: DataFrame, work_dir: str) -> DataFrame:
         .select("a", "b")
         .distinct()
     )
+    edges.write.parquet(f"{work_dir}/0")
     state, step = None, 0
     while True:
-        edges.write.parquet(f"{work_dir}/{step}")
         edges = spark.read.parquet(f"{work_dir}/{step}")
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state or not now[0]:
@@ -49,4 +66,6 @@ def connected_components(links: DataFrame, work_dir: str) -> DataFrame:
                 edges.select("b", "b").distinct()
             )
         state, step = now, step + 1
-        edges = _small_star(_large_star(edges).distinct()).distinct()
+        # Rounds are many and their edges few beside the documents: small shuffles keep them short.
+        with _tasks_for(spark, now[0]):
+            _small_star(_large_star(edges).distinct()).distinct().write.parquet(f"{work_dir}/{step}")
