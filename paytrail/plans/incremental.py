@@ -1,7 +1,7 @@
 """Keep the ledger and anomaly table current as deliveries arrive.
 
 Deliveries (rows of ``spend_files``) are applied in publication order, in
-batches of any size. Storage is append-only and read merge-on-read:
+batches of any size, by default growing ones. Storage is append-only and read merge-on-read:
 
 * each batch writes the manifest rows of its deliveries and their
   standardised ledger rows into a new folder;
@@ -43,7 +43,22 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("anomalies", T.StringType()),
 ])
 
-DEFAULT_BATCH_SIZE = 4
+SMALLEST_BATCH = 4
+
+
+def planned_batches(pending: list[int], applied: int, size: int | None = None) -> list[list[int]]:
+    """Cut ``pending`` into batches of ``size``, or else of as many deliveries as came before.
+
+    Every batch rewrites the anomaly table and reads the ledger so far. As each batch
+    doubles what is applied, all that rewriting stays in proportion to the deliveries.
+    """
+    batches = []
+    while pending:
+        take = size or max(SMALLEST_BATCH, applied)
+        batches.append(pending[:take])
+        applied += len(batches[-1])
+        pending = pending[take:]
+    return batches
 
 
 class DeliveryLog:
@@ -90,7 +105,7 @@ class DeliveryLog:
         current = manifest.current_file_versions(
             files.select("file_id", "path", "published_at")).select("file_id")
         rows = self.spark.read.parquet(*[f"{c['folder']}/ledger" for c in commits])
-        return rows.join(current, "file_id", "left_semi")
+        return rows.join(F.broadcast(current), "file_id", "left_semi")
 
     def anomalies(self, commits: list | None = None) -> DataFrame | None:
         commits = self.commits() if commits is None else commits
@@ -100,12 +115,13 @@ class DeliveryLog:
 
     # -- writes ----------------------------------------------------------------
 
-    def apply(self, source: SpendSource, batch_size: int = DEFAULT_BATCH_SIZE,
+    def apply(self, source: SpendSource, batch_size: int | None = None,
               payment_limits: DataFrame | None = None, max_batches: int | None = None) -> int:
         """Apply pending deliveries of ``source`` in batches; returns batches applied.
 
-        ``payment_limits`` switches on the anomaly table. ``max_batches`` stops
-        early (as a stop would), leaving the rest for the next call.
+        Without a ``batch_size`` batches grow with what is applied already (see
+        ``planned_batches``). ``payment_limits`` switches on the anomaly table.
+        ``max_batches`` stops early (as a stop would), leaving the rest for the next call.
         """
         commits = self.commits()
         done = set()
@@ -117,33 +133,41 @@ class DeliveryLog:
             source.files.select("file_id", "published_at").orderBy("published_at", "file_id").collect()
             if r["file_id"] not in done
         ]
-        applied = 0
         seq = commits[-1]["seq"] + 1 if commits else 0
-        if len(pending) > batch_size:
-            source = self._land(source, pending)
         if not pending and commits and payment_limits is not None:
             if not self._anomaly_state(commits, payment_limits):
-                self._apply_batch(source, [], seq, commits, payment_limits)
-        for start in range(0, len(pending), batch_size):
-            if max_batches is not None and applied >= max_batches:
-                break
-            ids = pending[start:start + batch_size]
-            self._apply_batch(source, ids, seq, commits, payment_limits)
+                self._apply_batch(self._split(source, [[]])[0], [], seq, commits, payment_limits)
+        batches = planned_batches(pending, len(done), batch_size)[:max_batches]
+        for ids, part in zip(batches, self._split(source, batches)):
+            self._apply_batch(part, ids, seq, commits, payment_limits)
             commits = self.commits()
             seq += 1
-            applied += 1
-        return applied
-
-    def _land(self, source: SpendSource, ids: list[int]) -> SpendSource:
-        """Write the lines of the given deliveries by file, so that a batch reads only its own."""
-        folder = f"{self.root}/landed/{uuid.uuid4().hex}"
-        landed = {}
-        for department, lines in source.lines.items():
-            path = f"{folder}/{department}"
-            lines.where(F.col("file_id").isin(ids)).repartition("file_id").write.partitionBy(
-                "file_id").parquet(path)
-            landed[department] = self.spark.read.schema(lines.schema).parquet(path)
-        return SpendSource(files=source.files, lines=landed, layouts=source.layouts)
+        return len(batches)
+
+    def _split(self, source: SpendSource, batches: list[list[int]]) -> list[SpendSource]:
+        """The deliveries of each batch; lines of several batches are first written by batch.
+
+        So every line is read once to sort it out and once by its own batch.
+        """
+        numbers = [(file_id, number) for number, ids in enumerate(batches) for file_id in ids]
+        batch_of = F.broadcast(self.spark.createDataFrame(numbers, "file_id long, _batch int"))
+        files = source.files.join(batch_of, "file_id")
+        lines = {department: table.join(batch_of, "file_id")
+                 for department, table in source.lines.items()}
+        if len(batches) > 1:
+            folder = f"{self.root}/landed/{uuid.uuid4().hex}"
+            for department, table in lines.items():
+                path = f"{folder}/{department}"
+                table.write.partitionBy("_batch").parquet(path)
+                lines[department] = self.spark.read.schema(table.schema).parquet(path)
+
+        def of(table: DataFrame, number: int) -> DataFrame:
+            return table.where(F.col("_batch") == number).drop("_batch")
+
+        return [SpendSource(files=of(files, number),
+                            lines={department: of(table, number) for department, table in lines.items()},
+                            layouts=source.layouts)
+                for number in range(len(batches))]
 
     def _anomaly_state(self, commits: list, payment_limits: DataFrame) -> str | None:
         """Folder of the last batch's anomaly state, if that was built with these limits."""
@@ -158,14 +182,10 @@ class DeliveryLog:
     def _apply_batch(self, source: SpendSource, ids: list[int], seq: int, commits: list,
                      payment_limits: DataFrame | None) -> None:
         folder = f"{self.root}/batches/{seq:09d}-{uuid.uuid4().hex[:8]}"
-        batch_files = source.files.where(F.col("file_id").isin(ids))
-        batch_files.write.parquet(f"{folder}/files")
+        source.files.write.parquet(f"{folder}/files")
         files = self.spark.read.parquet(f"{folder}/files")
         loadable = manifest.loadable_files(files, source.layouts)
-        lines = {department: table.where(F.col("file_id").isin(ids))
-                 for department, table in source.lines.items()}
-        rows = st.keep_valid(st.parsed_lines(
-            SpendSource(files=files, lines=lines, layouts=source.layouts), loadable))
+        rows = st.keep_valid(st.parsed_lines(source, loadable))
         rows.select(*st.LEDGER_COLUMNS).write.parquet(f"{folder}/ledger")
         anomalies_path = None
         if payment_limits is not None:
@@ -192,10 +212,11 @@ class DeliveryLog:
         before = self._current_ids(commits if previous else [])
         after = self._current_ids(commits + [pending])
         all_rows = self._rows(commits + [pending])
-        entered = all_rows.join(after.join(before, "file_id", "left_anti"), "file_id", "left_semi")
-        left_ids = before.join(after, "file_id", "left_anti")
+        entered_ids = F.broadcast(after.join(before, "file_id", "left_anti"))
+        left_ids = F.broadcast(before.join(after, "file_id", "left_anti"))
+        entered = all_rows.join(entered_ids, "file_id", "left_semi")
         left = all_rows.join(left_ids, "file_id", "left_semi")
-        ledger = all_rows.join(after, "file_id", "left_semi")
+        ledger = all_rows.join(F.broadcast(after), "file_id", "left_semi")
         payment_limits.select("department", "high_payment_limit").write.parquet(
             f"{folder}/state/limits")
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import Counter
 
 from pyspark.sql import functions as F
 
+from builders import source_from_csv
 from paytrail.operators import anomalies as an
 from paytrail.operators import standardise as st
 from paytrail.plans.incremental import DeliveryLog
@@ -26,3 +28,16 @@ def test_late_and_changed_limits_give_the_whole_anomaly_table(spark, sf0001):
     assert log.apply(source, payment_limits=lower) == 0
     assert Counter(log.anomalies().collect()) == Counter(an.anomaly_feed(ledger, lower).collect())
     assert log.ledger().count() == ledger.count()
+
+
+def test_a_long_backlog_takes_few_batches(spark):
+    """Forty extracts, made up for the test; the last ten restate the first ten."""
+    text = ("Department family,Entity,Date,Expense type,Expense area,Supplier,Transaction number,"
+            "Amount,Description,Supplier Postcode\nHMRC,HMRC,02/01/2025,Sundry,Tech,Acme Ltd,H{0},{0}00,Misc,\n")
+    source = source_from_csv(spark, [
+        {"file_id": i, "path": f"data/HMRC/{i % 30}.csv", "text": text.format(i),
+         "published_at": dt.datetime(2025, 7, 1) + dt.timedelta(days=i)} for i in range(40)])
+    log = DeliveryLog(spark, new_run_dir(spark, "test_backlog"))
+    assert log.apply(source, max_batches=1) == 1
+    assert log.apply(source) == 4
+    assert Counter(log.ledger().collect()) == Counter(st.standardise(source).collect())
