@@ -56,3 +56,9 @@ def test_duplicate_windows_are_partitioned(spark, sf0001):
     plan = _plan(an.duplicate_payment_pairs(jobs.ledger_of(spark, sf0001)))
     for spec in re.findall(r"Window \[.*?\], \[(.*?)\], \[", plan):
         assert spec.strip(), "a window over ledger rows must have a partition key"
+
+
+def test_the_manifest_is_broadcast_and_never_the_lines(spark, sf0001):
+    """A lines table can look small enough to broadcast: then the driver would gather it."""
+    plan = jobs.ledger_of(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"BroadcastHashJoin \[file_id\S*\], \[file_id\S*\], Inner, BuildRight", plan)) == 3
