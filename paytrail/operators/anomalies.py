@@ -88,6 +88,20 @@ def duplicate_groups(ledger: DataFrame) -> DataFrame:
     )
 
 
+GROUP_KEYS = ["department", "supplier", "amount"]
+
+
+def payment_days(ledger: DataFrame) -> DataFrame:
+    """Payments per (department, supplier, amount) and date: counts that can be added up."""
+    return ledger.groupBy(*GROUP_KEYS, "date").agg(F.count(F.lit(1)).alias("payments"))
+
+
+def groups_of_days(days: DataFrame) -> DataFrame:
+    """``duplicate_groups`` from payments per group and date."""
+    return days.groupBy(*GROUP_KEYS).agg(
+        F.sum("payments").alias("payments"), F.array_sort(F.collect_set("date")).alias("dates"))
+
+
 def duplicate_patterns(ledger: DataFrame, window_days: int = DUPLICATE_WINDOW_DAYS,
                        high_count: int = DUPLICATE_HIGH_COUNT) -> DataFrame:
     """Groups of equal (department, supplier, amount) paid twice within ``window_days``.
@@ -185,15 +199,15 @@ def supplier_aggregate(ledger: DataFrame) -> DataFrame:
 def with_department_totals(per_supplier: DataFrame) -> DataFrame:
     """Add each department's rows and net spend to a supplier aggregate.
 
-    The totals are summed from the supplier aggregate in parts and joined
-    back as one row per department, so no task gathers a department's suppliers.
+    The totals are summed from the supplier aggregate in parts and broadcast as one
+    row per department, so no task gathers a department's suppliers.
     """
     totals = per_supplier.groupBy("department").agg(
         F.sum("transactions").alias("dept_transactions"),
         F.sum("spend").cast(MONEY).alias("dept_spend"),
     )
     columns = per_supplier.columns
-    return per_supplier.join(totals, "department").select(*columns, "dept_transactions", "dept_spend")
+    return per_supplier.join(F.broadcast(totals), "department").select(*columns, "dept_transactions", "dept_spend")
 
 
 def supplier_totals(ledger: DataFrame) -> DataFrame:

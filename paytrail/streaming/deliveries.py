@@ -65,11 +65,13 @@ def table_stream(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """A file stream over table ``name`` of ``source_dir``.
 
     The table may be a folder of Parquet files or a single file; the pattern
-    matches either, and new files landing in a folder arrive as new batches.
+    matches either, and new files landing in a folder arrive as new batches. A batch
+    takes all files that have landed: one for each file would read the manifest and
+    the earlier commits once for every file, which grows with the square of the input.
     """
     schema = read_table(spark, source_dir, name).schema
     pattern = f"{source_dir.rstrip('/')}/{name}.parque[t]"
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(pattern)
+    return spark.readStream.schema(schema).parquet(pattern)
 
 
 def _nulls(names) -> list:
@@ -168,7 +170,8 @@ class DeliveryStream:
             self._read(earlier[-1:], "waiting", ENVELOPE))
         ledger = st.standardise(events_to_source(files.unionByName(lines), self.layouts))
         self.table.keep(ledger).write.parquet(f"{folder}/{self.table.name}")
-        lines.join(files.select("file_id"), "file_id", "left_anti").write.parquet(
+        unknown = lines.select("file_id").distinct().join(files, "file_id", "left_anti")
+        lines.join(F.broadcast(unknown.select("file_id")), "file_id", "left_semi").write.parquet(
             f"{folder}/waiting")
 
         record = self.spark.createDataFrame([(batch_id, folder)], COMMIT)
@@ -190,7 +193,7 @@ class DeliveryStream:
         folders = [c["folder"] for c in self.commits()]
         newest = manifest.current_file_versions(self._read(folders, "files", ENVELOPE))
         rows = self._read(folders, self.table.name, self.table.schema)
-        return rows.join(newest.select("file_id"), "file_id", "left_semi")
+        return rows.join(F.broadcast(newest.select("file_id")), "file_id", "left_semi")
 
 
 def _streamed(spark: SparkSession, source_dir: str, job: str, table: KeptTable) -> DataFrame:
@@ -254,12 +257,8 @@ def streaming_duplicate_patterns(spark: SparkSession, source_dir: str) -> DataFr
     Kept as payments per file, group and day. Flags are read from all of a group's
     days, so a late payment can create or change one.
     """
-    keys = ["department", "supplier", "amount"]
     table = KeptTable("group_days", GROUP_DAYS_SCHEMA,
-                      lambda ledger: ledger.groupBy("file_id", *keys, "date").agg(
+                      lambda ledger: ledger.groupBy("file_id", *an.GROUP_KEYS, "date").agg(
                           F.count(F.lit(1)).alias("payments")))
-    groups = (_streamed(spark, source_dir, "stream_duplicates", table)
-              .groupBy(*keys)
-              .agg(F.sum("payments").alias("payments"),
-                   F.array_sort(F.collect_set("date")).alias("dates")))
-    return an.duplicate_patterns_from_groups(groups)
+    days = _streamed(spark, source_dir, "stream_duplicates", table)
+    return an.duplicate_patterns_from_groups(an.groups_of_days(days))

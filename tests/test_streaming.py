@@ -94,3 +94,40 @@ def test_many_batches_give_the_result_of_one_job(spark, sf0001, arrivals, stream
     assert sorted(map(repr, map(tuple, streamed(spark, arrivals).collect()))) == expected
     again = streamed(spark, arrivals)  # nothing new: the same result, no delivery counted twice
     assert sorted(map(repr, map(tuple, again.collect()))) == expected
+
+
+STREAMED = [
+    (deliveries.streaming_ledger_ingest, jobs.standardise_ledger),
+    (deliveries.streaming_quality_metrics, jobs.quality_metrics),
+    (deliveries.streaming_monthly_trends,
+     lambda spark, folder: jobs.ledger_of(spark, folder).groupBy("department", "month").agg(
+         F.count("*"), F.sum("amount").cast("decimal(28,2)"))),
+    (deliveries.streaming_high_payments, jobs.high_payments),
+    (deliveries.streaming_duplicate_patterns, jobs.duplicate_patterns),
+]
+
+
+@pytest.fixture(scope="module")
+def stepwise(spark, sf0001):
+    """What every job returns when the tables land in three steps, lines out of step with files."""
+    folder = new_run_dir(spark, "test_steps")
+    _append(spark.read.parquet(f"{sf0001}/payment_limits.parquet"), folder, "payment_limits")
+    names = ["spend_files", "hmrc_lines", "home_office_lines", "dft_lines"]
+    for part in range(3):
+        for shift, name in enumerate(names):
+            rows = spark.read.parquet(f"{sf0001}/{name}.parquet")
+            _append(rows.where((F.col("file_id") + shift) % 3 == part).coalesce(1), folder, name)
+        results = {streamed: streamed(spark, folder) for streamed, _ in STREAMED}
+    return results
+
+
+@pytest.mark.parametrize("streamed, whole", STREAMED)
+def test_tables_landing_in_steps_give_the_result_of_one_job(spark, sf0001, stepwise, streamed, whole):
+    expected = sorted(map(repr, map(tuple, whole(spark, sf0001).collect())))
+    assert sorted(map(repr, map(tuple, stepwise[streamed].collect()))) == expected
+
+
+def test_files_that_have_landed_are_taken_in_together(spark, arrivals):
+    stream = DeliveryStream(spark, new_run_dir(spark, "test_backlog"))
+    stream.run(arrivals)
+    assert len(stream.commits()) == 1
