@@ -17,7 +17,7 @@ yet applied, so no delivery is applied twice. Nothing is ever deleted.
 
 The anomaly table is rewritten after every batch as a new version, recorded
 in the same commit, from small state tables kept beside it (high alerts with
-their row keys, supplier totals, duplicate-group date sets). A batch changes
+their row keys, supplier totals, payments per group and day). A batch changes
 only the rows of files it makes current or supersedes, and only what those
 rows touch is recomputed.
 """
@@ -200,13 +200,12 @@ class DeliveryLog:
         Rows enter the ledger when their file becomes the current delivery of
         its path and leave when a newer delivery supersedes it. From those
         rows alone: high-payment alerts are dropped by file or added by row;
-        supplier totals are updated by signed sums; duplicate groups are
-        recomputed for the (department, supplier, amount) keys the rows carry.
+        supplier totals and the payments per day of a (department, supplier, amount)
+        group are updated by signed sums, so the ledger itself is not read again.
         Concentration flags are read from the supplier totals, a table of one
         row per supplier. Without a state built with the same limits, everything
         is computed anew.
         """
-        keys = ["department", "supplier", "amount"]
         pending = {"seq": -1, "folder": folder, "file_ids": [], "anomalies": None}
         previous = self._anomaly_state(commits, payment_limits)
         before = self._current_ids(commits if previous else [])
@@ -216,7 +215,6 @@ class DeliveryLog:
         left_ids = F.broadcast(before.join(after, "file_id", "left_anti"))
         entered = all_rows.join(entered_ids, "file_id", "left_semi")
         left = all_rows.join(left_ids, "file_id", "left_semi")
-        ledger = all_rows.join(F.broadcast(after), "file_id", "left_semi")
         payment_limits.select("department", "high_payment_limit").write.parquet(
             f"{folder}/state/limits")
 
@@ -238,18 +236,19 @@ class DeliveryLog:
                      .where(F.col("transactions") != 0))
         suppliers.write.parquet(f"{folder}/state/suppliers")
 
-        touched = entered.select(*keys).unionByName(left.select(*keys)).distinct()
-        groups = an.duplicate_groups(ledger.join(touched, keys, "left_semi"))
+        days = an.payment_days(entered).unionByName(
+            an.payment_days(left).withColumn("payments", -F.col("payments")))
         if previous:
-            kept = self.spark.read.parquet(f"{previous}/groups").join(touched, keys, "left_anti")
-            groups = kept.unionByName(groups)
-        groups.write.parquet(f"{folder}/state/groups")
+            days = days.unionByName(self.spark.read.parquet(f"{previous}/days"))
+        days.groupBy(*an.GROUP_KEYS, "date").agg(F.sum("payments").alias("payments")).where(
+            F.col("payments") != 0).write.parquet(f"{folder}/state/days")
 
         state = f"{folder}/state"
         totals = an.with_department_totals(self.spark.read.parquet(f"{state}/suppliers"))
         feed = (
             self.spark.read.parquet(f"{state}/high").select(*an.ANOMALY_COLUMNS)
-            .unionByName(an.duplicate_patterns_from_groups(self.spark.read.parquet(f"{state}/groups")))
+            .unionByName(an.duplicate_patterns_from_groups(
+                an.groups_of_days(self.spark.read.parquet(f"{state}/days"))))
             .unionByName(an.concentration_spend(None, totals=totals))
             .unionByName(an.concentration_txn(None, totals=totals))
         )
