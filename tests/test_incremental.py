@@ -28,6 +28,7 @@ def test_late_and_changed_limits_give_the_whole_anomaly_table(spark, sf0001):
     assert log.apply(source, payment_limits=lower) == 0
     assert Counter(log.anomalies().collect()) == Counter(an.anomaly_feed(ledger, lower).collect())
     assert log.ledger().count() == ledger.count()
+    ledger.unpersist()
 
 
 def test_a_long_backlog_takes_few_batches(spark):
