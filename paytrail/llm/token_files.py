@@ -115,8 +115,9 @@ def compress(doc_ids: list[int], docs: list[np.ndarray]) -> Shard:
         order = np.arange(len(place))
         keep = (order - np.maximum.accumulate(np.where(run_start, order, 0))) % 2 == 0
         place, rule = place[keep], rule[keep]
-        used, rule = np.unique(rule, return_inverse=True)
-        pairs = pairs[used]
+        used = np.zeros(len(pairs), bool)
+        used[rule] = True
+        pairs, rule = pairs[used], (np.cumsum(used) - 1)[rule]
         symbols[place] = (len(lengths) + rule).astype(np.uint32)
         last[place] = last[place + 1]
         fresh[place] = True

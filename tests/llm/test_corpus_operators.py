@@ -18,6 +18,7 @@ import pytest
 from paytrail.llm import (
     chat,
     decontamination,
+    encoding,
     language,
     licences,
     packing,
@@ -209,6 +210,31 @@ def test_token_files_give_back_every_token(spark, folder):
         start += len(ids)
 
 
+def test_folding_tokenizer_gives_the_ids_of_whole_texts():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    plain = Tokenizer.from_file(path)
+    plain.encode_special_tokens = True
+    # Made up for this test: contractions, signs, and marks that combine with letters before them.
+    parts = [*"abHJT''.-<|>07 \n\t", "'s", "'LL", "<|endoftext|>", *"éÉ×÷ÿßİΣςжЖ中½٣"]
+    parts += ["\u0301", "\u030c", "\u0331", "\u0338", "\u212a", "\xa0", "\x85", "\u3000", "\x1c"]
+    rnd = random.Random(11)
+    texts = ["".join(rnd.choices(parts, k=rnd.randint(0, 30))) for _ in range(5000)]
+    found = encoding.PieceEncoder(path).encode([*texts, None])
+    assert [ids.tolist() for ids in found] == [
+        plain.encode(t, add_special_tokens=False).ids for t in [*texts, ""]
+    ]
+
+
+def test_words_are_learned_once_whatever_stands_beside_them():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoder = encoding.PieceEncoder(path)
+    words = ["alpha", "Beta", "été", "x"]
+    encoder.encode([f"{a}{m}{b}{i}" for a in words for b in words for m in "(.,-" for i in range(10)])
+    assert len(encoder._known) == len(words) + 4 + 10
+
+
 def test_any_part_of_a_document_decodes_alone():
     rnd = np.random.default_rng(6)
     # Phrases that come back, so that rules are built on rules.
